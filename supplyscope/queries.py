@@ -15,11 +15,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyscope.models import classification, features
 from supplyscope.operators import engagement, leadtime, portfolio, quality, risk, validation
 from supplyscope.operators.scope import orders_in_scope as _orders_in_scope
-from supplyscope.plans import data_jobs
+from supplyscope.plans import data_jobs, model_jobs
 from supplyscope.sources import io
 from supplyscope.sources.schemas import TABLES
+from supplyscope.streaming import jobs as streaming_jobs
 from supplyscope.workspace import shared_path
 
 AS_OF = _dt.date(2026, 4, 9)
@@ -317,3 +319,126 @@ def supplier_history(spark: SparkSession, root: str) -> DataFrame:
 def monthly_series_filled(spark: SparkSession, root: str) -> DataFrame:
     (po,) = _t(spark, root, "purchase_orders")
     return leadtime.monthly_series_filled(po)
+
+
+# ------------------------------------------------------------ models
+
+def _risk_run(spark: SparkSession, root: str) -> model_jobs.RiskRun:
+    return model_jobs.supplier_risk_scoring(spark, _all(spark, root), _run_dir(spark, "risk", root))
+
+
+def supplier_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return _risk_run(spark, root).scores
+
+
+def risk_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _risk_run(spark, root).metrics
+
+
+def risk_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return _risk_run(spark, root).confusion
+
+
+def risk_classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return classification.classification_report(_risk_run(spark, root).confusion)
+
+
+def risk_model_reload(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.risk_model_reload(spark, _risk_run(spark, root))
+
+
+def risk_suppliers_api(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.risk_suppliers(_risk_run(spark, root).scores, k=10)
+
+
+def lead_time_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return features.lead_time_feature_table(po)
+
+
+def _lead_time_run(spark: SparkSession, root: str) -> model_jobs.LeadTimeRun:
+    return model_jobs.lead_time_model_training(spark, _all(spark, root), _run_dir(spark, "lead_time", root))
+
+
+def lead_time_model_training(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_time_run(spark, root).metrics
+
+
+def linear_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_time_run(spark, root).linear_predictions
+
+
+def forest_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_time_run(spark, root).forest_predictions
+
+
+def lead_time_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return _lead_time_run(spark, root).importances
+
+
+def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)).forecasts
+
+
+def forecast_with_history(spark: SparkSession, root: str) -> DataFrame:
+    po, sup = _t(spark, root, "purchase_orders", "suppliers")
+    fc = model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)).forecasts
+    return leadtime.forecast_with_history(po, sup, fc, _ordered_suppliers(po))
+
+
+def receipt_features(spark: SparkSession, root: str) -> DataFrame:
+    gr, qi, po, sup = _t(spark, root, "goods_receipts", "quality_inspections", "purchase_orders", "suppliers")
+    return features.receipt_features(gr, qi, po, sup)
+
+
+def _anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.receipt_anomaly_detection(spark, _all(spark, root), _run_dir(spark, "anomaly", root))
+
+
+def receipt_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    return _anomalies(spark, root)
+
+
+def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.anomaly_summary(_anomalies(spark, root))
+
+
+def top_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.top_anomalies(_anomalies(spark, root), k=15, flagged_only=True)
+
+
+def portfolio_summary_api(spark: SparkSession, root: str) -> DataFrame:
+    sup, po = _t(spark, root, "suppliers", "purchase_orders")
+    return portfolio.portfolio_summary(sup, po, _anomalies(spark, root), _dt.datetime(2026, 4, 9, 0, 0, 0))
+
+
+def model_training_run(spark: SparkSession, root: str) -> DataFrame:
+    return model_jobs.model_training_run(spark, _all(spark, root), _run_dir(spark, "training_run", root))
+
+
+# ------------------------------------------------------------ streams
+
+def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    (sup,) = _t(spark, root, "suppliers")
+    return streaming_jobs.orders_stream_ingest(
+        spark, io.table_path(root, "purchase_orders"), sup, _run_dir(spark, "orders_stream_ingest", root)
+    )
+
+
+def delivery_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_jobs.delivery_stats_stream(
+        spark, io.table_path(root, "purchase_orders"), _run_dir(spark, "delivery_stats_stream", root)
+    )
+
+
+def response_time_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_jobs.response_time_stream(
+        spark, io.table_path(root, "communications"), _run_dir(spark, "response_time_stream", root)
+    )
+
+
+def monthly_order_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_jobs.monthly_order_volume_stream(
+        spark, io.table_path(root, "purchase_orders"), _run_dir(spark, "monthly_order_volume_stream", root)
+    )
