@@ -277,7 +277,7 @@ def model_training_run(spark: SparkSession, tables: Tables, out: str) -> DataFra
 
     Stops at the first failing workflow and names it.
     """
-    steps = {}
+    steps: dict[str, object] = {}
 
     def run(name, fn):
         try:
@@ -289,16 +289,26 @@ def model_training_run(spark: SparkSession, tables: Tables, out: str) -> DataFra
     run("supplier_risk_scoring", lambda: supplier_risk_scoring(spark, tables, f"{out}/risk"))
     run("lead_time_forecast", lambda: lead_time_forecast(spark, tables["purchase_orders"], f"{out}/forecast"))
     run("receipt_anomaly_detection", lambda: receipt_anomaly_detection(spark, tables, f"{out}/anomaly"))
+    return publish_training_metrics(
+        spark,
+        steps["lead_time_model_training"],
+        steps["supplier_risk_scoring"],
+        steps["receipt_anomaly_detection"],
+        f"{out}/model_metrics",
+    )
 
-    lt: LeadTimeRun = steps["lead_time_model_training"]
+
+def publish_training_metrics(
+    spark: SparkSession, lt: LeadTimeRun, rk: RiskRun, anomalies: DataFrame, path: str
+) -> DataFrame:
+    """One row of three metric structs, written as a JSON document and read back."""
     m = lt.metrics
     lin = m.where(F.col("model") == "linear").select(F.col("rmse").alias("rmse_lr"), F.col("r_squared").alias("r2_lr"), "n_rows")
     rf = m.where(F.col("model") == "forest").select(
         F.col("rmse").alias("rmse_rf"), F.col("mae").alias("mae_rf"), F.col("r_squared").alias("r2_rf")
     )
-    rk: RiskRun = steps["supplier_risk_scoring"]
     n_scored = rk.scores.agg(F.count(F.lit(1)).alias("num_suppliers_scored"))
-    an = anomaly_summary(steps["receipt_anomaly_detection"])
+    an = anomaly_summary(anomalies)
     one = F.lit(1)
     doc = (
         lin.withColumn("_one", one)
@@ -316,5 +326,5 @@ def model_training_run(spark: SparkSession, tables: Tables, out: str) -> DataFra
             ),
         )
     )
-    doc.coalesce(1).write.mode("overwrite").json(f"{out}/model_metrics")
-    return spark.read.schema(doc.schema).json(f"{out}/model_metrics")
+    doc.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(doc.schema).json(path)

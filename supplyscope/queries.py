@@ -5,7 +5,10 @@ Each function takes ``(spark, root)`` where ``root`` holds
 declared schemas and returns a lazy DataFrame. Parameters are the
 dashboard defaults: no scope, the business date 2026-04-09, the usual k.
 Jobs that write (stored tables, models, streams) keep their outputs under
-the session's shared folder (see :mod:`supplyscope.workspace`).
+the session's shared folder (see :mod:`supplyscope.workspace`). Reports
+derived from one model run (metrics, predictions, importances) reuse that
+run's stored outputs within the same Spark application instead of fitting
+again; :func:`forget_runs` drops them so the next report refits.
 """
 
 from __future__ import annotations
@@ -27,6 +30,21 @@ from supplyscope.workspace import shared_path
 AS_OF = _dt.date(2026, 4, 9)
 
 
+_RUNS: dict[tuple[str, str, str], object] = {}
+
+
+def _once(spark: SparkSession, job: str, root: str, build):
+    """The run of ``job`` over ``root`` in this Spark application, fitted once."""
+    key = (spark.sparkContext.applicationId, job, root.rstrip("/"))
+    if key not in _RUNS:
+        _RUNS[key] = build()
+    return _RUNS[key]
+
+
+def forget_runs() -> None:
+    _RUNS.clear()
+
+
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [io.read_table(spark, root, n) for n in names]
 
@@ -324,7 +342,10 @@ def monthly_series_filled(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ models
 
 def _risk_run(spark: SparkSession, root: str) -> model_jobs.RiskRun:
-    return model_jobs.supplier_risk_scoring(spark, _all(spark, root), _run_dir(spark, "risk", root))
+    return _once(
+        spark, "risk", root,
+        lambda: model_jobs.supplier_risk_scoring(spark, _all(spark, root), _run_dir(spark, "risk", root)),
+    )
 
 
 def supplier_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +378,10 @@ def lead_time_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lead_time_run(spark: SparkSession, root: str) -> model_jobs.LeadTimeRun:
-    return model_jobs.lead_time_model_training(spark, _all(spark, root), _run_dir(spark, "lead_time", root))
+    return _once(
+        spark, "lead_time", root,
+        lambda: model_jobs.lead_time_model_training(spark, _all(spark, root), _run_dir(spark, "lead_time", root)),
+    )
 
 
 def lead_time_model_training(spark: SparkSession, root: str) -> DataFrame:
@@ -376,15 +400,18 @@ def lead_time_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return _lead_time_run(spark, root).importances
 
 
-def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+def _forecast_run(spark: SparkSession, root: str) -> model_jobs.ForecastRun:
     (po,) = _t(spark, root, "purchase_orders")
-    return model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)).forecasts
+    return _once(spark, "forecast", root, lambda: model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)))
+
+
+def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _forecast_run(spark, root).forecasts
 
 
 def forecast_with_history(spark: SparkSession, root: str) -> DataFrame:
     po, sup = _t(spark, root, "purchase_orders", "suppliers")
-    fc = model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)).forecasts
-    return leadtime.forecast_with_history(po, sup, fc, _ordered_suppliers(po))
+    return leadtime.forecast_with_history(po, sup, _forecast_run(spark, root).forecasts, _ordered_suppliers(po))
 
 
 def receipt_features(spark: SparkSession, root: str) -> DataFrame:
@@ -393,7 +420,10 @@ def receipt_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return model_jobs.receipt_anomaly_detection(spark, _all(spark, root), _run_dir(spark, "anomaly", root))
+    return _once(
+        spark, "anomaly", root,
+        lambda: model_jobs.receipt_anomaly_detection(spark, _all(spark, root), _run_dir(spark, "anomaly", root)),
+    )
 
 
 def receipt_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +444,26 @@ def portfolio_summary_api(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_training_run(spark: SparkSession, root: str) -> DataFrame:
-    return model_jobs.model_training_run(spark, _all(spark, root), _run_dir(spark, "training_run", root))
+    """The four workflows (reusing this application's runs) and one metrics document."""
+    steps = {
+        "lead_time_model_training": lambda: _lead_time_run(spark, root),
+        "supplier_risk_scoring": lambda: _risk_run(spark, root),
+        "lead_time_forecast": lambda: _forecast_run(spark, root),
+        "receipt_anomaly_detection": lambda: _anomalies(spark, root),
+    }
+    done = {}
+    for name, step in steps.items():
+        try:
+            done[name] = step()
+        except Exception as exc:
+            raise RuntimeError(f"workflow {name} failed: {exc}") from exc
+    return model_jobs.publish_training_metrics(
+        spark,
+        done["lead_time_model_training"],
+        done["supplier_risk_scoring"],
+        done["receipt_anomaly_detection"],
+        _run_dir(spark, "model_metrics", root),
+    )
 
 
 # ------------------------------------------------------------ streams
