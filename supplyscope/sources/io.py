@@ -63,6 +63,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, optional: bool =
     schema = SCHEMAS[table]
     reader = spark.read.schema(schema).option("header", True).option("multiLine", True)
     reader = reader.option("escape", '"').option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     try:
         return reader.csv(path)
     except Exception as exc:
@@ -81,6 +82,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
+        # Padding is data here (stored names keep their spaces).
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
