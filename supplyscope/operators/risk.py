@@ -102,24 +102,60 @@ def supplier_delivery_stats(po: DataFrame, keys: Sequence[str] = ("supplier_id",
 
 # ---------------------------------------------------------------- other facts
 
-def inspection_pairs(qi: DataFrame, gr: DataFrame, po: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Inspections traced to the supplier of their order (every match kept)."""
-    return (
-        qi.select("receipt_id", "defect_rate_pct")
-        .join(gr.select("receipt_id", "po_id"), "receipt_id")
-        .join(po.select("po_id", "supplier_id", *extra), "po_id")
-        .where(F.col("supplier_id").isNotNull())
+def receipt_orders(gr: DataFrame, po: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Receipts paired with every order row of their po_id."""
+    return gr.select("receipt_id", "po_id", "received_quantity").join(
+        po.select("po_id", "supplier_id", "quantity", *extra), "po_id"
+    )
+
+
+_DEC = "decimal(18,8)"
+
+
+def receipt_facts(qi: DataFrame, gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("supplier_id",)) -> DataFrame:
+    """Defect and fulfillment sums per key from one pass over receipt-order pairs.
+
+    Inspections are first reduced to one row per receipt (count and decimal
+    sum of defect rates). Joined onto every (receipt, order) pair, the sums
+    reproduce the inspection -> receipt -> order join exactly, with one
+    shuffle of receipts and orders instead of one per feature, and a receipt
+    inspected many times never multiplies rows.
+    """
+    extra = [k for k in keys if k != "supplier_id"]
+    per_receipt = qi.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("_n_insp"),
+        F.count("defect_rate_pct").alias("_n_def"),
+        F.sum(F.col("defect_rate_pct").cast(_DEC)).alias("_sum_def"),
+    )
+    pairs = receipt_orders(gr, po, extra).join(per_receipt, "receipt_id", "left")
+    ratio = clip(safe_ratio(F.col("received_quantity") * F.lit(100.0), F.col("quantity")), 0.0, 100.0)
+    return pairs.groupBy(*keys).agg(
+        F.coalesce(F.sum("_n_insp"), F.lit(0)).alias("n_inspection_pairs"),
+        F.sum("_n_def").alias("_n_def"),
+        F.sum("_sum_def").alias("_sum_def"),
+        F.avg(ratio.cast(_DEC)).cast("double").alias("_fulfil"),
+        exact_sum("received_quantity").alias("received_total"),
+        exact_sum("quantity").alias("ordered_total"),
+    ).select(
+        *keys,
+        "n_inspection_pairs",
+        round_half_even(
+            (F.col("_sum_def") / F.col("_n_def").cast("decimal(10,0)")).cast("double"), 2
+        ).alias("avg_defect_rate"),
+        round_half_even("_fulfil", 2).alias("po_fulfillment_rate"),
+        "received_total",
+        "ordered_total",
     )
 
 
 def supplier_defect_rate(
     qi: DataFrame, gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("supplier_id",)
 ) -> DataFrame:
-    extra = [k for k in keys if k != "supplier_id"]
+    """Mean defect rate over inspection -> receipt -> order matches, per supplier."""
     return (
-        inspection_pairs(qi, gr, po, extra)
-        .groupBy(*keys)
-        .agg(round_half_even(exact_mean("defect_rate_pct"), 2).alias("avg_defect_rate"))
+        receipt_facts(qi, gr, po, keys)
+        .where(F.col("supplier_id").isNotNull() & (F.col("n_inspection_pairs") > 0))
+        .select(*keys, "avg_defect_rate")
     )
 
 
@@ -133,9 +169,7 @@ def supplier_response_time(comm: DataFrame, keys: Sequence[str] = ("supplier_id"
 
 def receipt_pairs(gr: DataFrame, po: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Receipts paired with every order row of their po_id."""
-    return gr.select("po_id", "received_quantity").join(
-        po.select("po_id", "supplier_id", "quantity", *extra), "po_id"
-    )
+    return receipt_orders(gr, po, extra)
 
 
 def supplier_fulfillment(gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("supplier_id",)) -> DataFrame:
@@ -145,7 +179,7 @@ def supplier_fulfillment(gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("s
     return (
         receipt_pairs(gr, po, extra)
         .groupBy(*keys)
-        .agg(round_half_even(exact_mean(ratio), 2).alias("po_fulfillment_rate"))
+        .agg(round_half_even(F.avg(ratio.cast(_DEC)).cast("double"), 2).alias("po_fulfillment_rate"))
     )
 
 
@@ -175,14 +209,22 @@ def supplier_features(
     base = active_suppliers(sup).select("supplier_id", "name", "category")
     joined = (
         base.join(supplier_delivery_stats(po), "supplier_id", "left")
-        .join(supplier_defect_rate(qi, gr, po), "supplier_id", "left")
+        .join(_receipt_features(qi, gr, po), "supplier_id", "left")
         .join(supplier_response_time(comm), "supplier_id", "left")
-        .join(supplier_fulfillment(gr, po), "supplier_id", "left")
         .join(supplier_contract_compliance(ct), "supplier_id", "left")
     )
     return _apply_defaults(joined).select("supplier_id", "name", "category", *FEATURE_COLUMNS)
 
 
+def _receipt_features(qi: DataFrame, gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("supplier_id",)) -> DataFrame:
+    """Defect rate (only where an inspection matched) and fulfillment per key."""
+    return receipt_facts(qi, gr, po, keys).select(
+        *keys,
+        F.when(F.col("n_inspection_pairs") > 0, F.col("avg_defect_rate")).alias("avg_defect_rate"),
+        "po_fulfillment_rate",
+    )
+
+
 # ---------------------------------------------------------------- rules
 
 def risk_label_expr(high_breaches: int = 5, low_breaches: int = 1) -> Column:
@@ -354,9 +396,8 @@ def quarterly_risk_scores(
     )
     joined = (
         base.join(supplier_delivery_stats(po_q, keys), list(keys), "left")
-        .join(supplier_defect_rate(qi, gr, po_q, keys), list(keys), "left")
+        .join(_receipt_features(qi, gr, po_q, keys), list(keys), "left")
         .join(supplier_response_time(comm_q, keys), list(keys), "left")
-        .join(supplier_fulfillment(gr, po_q, keys), list(keys), "left")
         .join(supplier_contract_compliance(ct), "supplier_id", "left")
     )
     scored = scored_features(_apply_defaults(joined), high_breaches, low_breaches)
