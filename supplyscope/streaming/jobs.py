@@ -7,13 +7,9 @@ own output partition, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from supplyscope.functions import month_start, round_half_even
 from supplyscope.operators.risk import delivery_moments, delivery_stats_from_moments
@@ -21,10 +17,6 @@ from supplyscope.operators.scope import closed_status
 from supplyscope.operators.validation import domain_violations
 from supplyscope.sources.schemas import REQUIRED, SCHEMAS
 from supplyscope.streaming.tables import BatchLog, KeyedResult, read_stream
-from supplyscope.workers import ship_by_value
-
-ship_by_value(__name__)
-
 DECIMAL = "decimal(30,8)"
 
 
@@ -112,20 +104,23 @@ def monthly_order_volume_stream(
 
 # ------------------------------------------------------------ ingest
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _mark_repeats(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag every row of a po_id after the first one ever seen as repeated."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if key[0] is None:
-        pdf["_repeated"] = False
-    elif state.exists:
-        pdf["_repeated"] = True
-    else:
-        pdf["_repeated"] = [False] + [True] * (len(pdf) - 1)
-        state.update((True,))
-    yield pdf
+def _reasons(parents: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` with the array of rule names they break (empty if valid)."""
+    not_null = F.lit(False)
+    for c in REQUIRED["purchase_orders"]:
+        not_null = not_null | F.col(c).isNull()
+    domain = F.lit(False)
+    for bad in domain_violations("purchase_orders").values():
+        domain = domain | bad
+    checked = batch.join(parents, batch["supplier_id"] == parents["_parent"], "left")
+    reasons = F.array_compact(
+        F.array(
+            F.when(not_null, F.lit("not_null")),
+            F.when(domain, F.lit("domain")),
+            F.when(F.col("supplier_id").isNotNull() & F.col("_parent").isNull(), F.lit("foreign_key")),
+        )
+    )
+    return checked.select(*SCHEMAS["purchase_orders"].fieldNames(), reasons.alias("reasons"))
 
 
 def orders_stream_ingest(
@@ -137,58 +132,67 @@ def orders_stream_ingest(
 ) -> DataFrame:
     """Validate streamed orders; store valid first arrivals, quarantine the rest.
 
-    Repeats are found with per-po_id streaming state (one flag per key in the
-    state store), so the cost of a batch does not grow with what was stored
-    before. Returns (outcome, n_rows) over everything processed so far.
+    Two streams over the same files, each with its own checkpoint:
+
+    - the landing stream appends every row as it arrives;
+    - the first-arrival stream keeps one row per po_id with Spark's streaming
+      deduplication (per-key state in the JVM state store, so a batch costs
+      the same however much was stored before), validates it, and appends it
+      to the orders table or, with its reasons, to the quarantine.
+
+    Repeats are then the landed rows minus the first arrivals, computed only
+    for po_ids that landed more than once; they are rewritten as a whole, so
+    a restart at any point ends with the same tables as one run. Returns
+    (outcome, n_rows) over everything processed so far.
     """
-    schema = SCHEMAS["purchase_orders"]
-    orders = read_stream(spark, source, "purchase_orders", max_files_per_trigger)
-    out_schema = T.StructType([*schema.fields, T.StructField("_repeated", T.BooleanType())])
-    flagged = orders.groupBy("po_id").applyInPandasWithState(
-        _mark_repeats, out_schema, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    stored, quarantine = _ingest_logs(spark, out)
     parents = suppliers.select(F.col("supplier_id").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    landing, stored, rejected, repeats = _ingest_logs(spark, out)
+
+    raw = read_stream(spark, source, "purchase_orders", max_files_per_trigger)
+    _run(raw.writeStream.foreachBatch(lambda b, i: landing.write(b, i)), f"{out}/checkpoint_landing", "orders_landing")
+
+    src = read_stream(spark, source, "purchase_orders", max_files_per_trigger)
+    firsts = src.where(F.col("po_id").isNull()).unionByName(
+        src.where(F.col("po_id").isNotNull()).dropDuplicates(["po_id"])
+    )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        not_null = F.lit(False)
-        for c in REQUIRED["purchase_orders"]:
-            not_null = not_null | F.col(c).isNull()
-        domain = F.lit(False)
-        for bad in domain_violations("purchase_orders").values():
-            domain = domain | bad
-        checked = batch.join(parents, batch["supplier_id"] == parents["_parent"], "left")
-        reasons = F.array_compact(
-            F.array(
-                F.when(not_null, F.lit("not_null")),
-                F.when(domain, F.lit("domain")),
-                F.when(F.col("supplier_id").isNotNull() & F.col("_parent").isNull(), F.lit("foreign_key")),
-                F.when(F.col("_repeated"), F.lit("repeated")),
-            )
-        )
-        routed = checked.select(*schema.fieldNames(), reasons.alias("reasons")).persist()
+        routed = _reasons(parents, batch).persist()
         stored.write(routed.where(F.size("reasons") == 0).drop("reasons"), batch_id)
-        quarantine.write(routed.where(F.size("reasons") > 0), batch_id)
+        rejected.write(routed.where(F.size("reasons") > 0), batch_id)
         routed.unpersist()
 
-    _run(flagged.writeStream.outputMode("append").foreachBatch(route), f"{out}/checkpoint", "orders_stream_ingest")
+    _run(firsts.writeStream.foreachBatch(route), f"{out}/checkpoint_first", "orders_first_arrivals")
+
+    cols = SCHEMAS["purchase_orders"].fieldNames()
+    landed = landing.read().select(*cols)
+    multi = landed.where(F.col("po_id").isNotNull()).groupBy("po_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    first_rows = stored.read().select(*cols).unionByName(rejected.read().select(*cols))
+    extra = landed.join(multi.select("po_id"), "po_id", "left_semi").select(*cols).exceptAll(
+        first_rows.join(multi.select("po_id"), "po_id", "left_semi").select(*cols)
+    )
+    flagged = _reasons(parents, extra).withColumn("reasons", F.array_append("reasons", F.lit("repeated")))
+    flagged.write.mode("overwrite").parquet(repeats.path)
     return ingest_outcomes(spark, out)
 
 
-def _ingest_logs(spark: SparkSession, out: str) -> tuple[BatchLog, BatchLog]:
+def _ingest_logs(spark: SparkSession, out: str) -> tuple[BatchLog, BatchLog, BatchLog, BatchLog]:
     schema = SCHEMAS["purchase_orders"]
-    rejected = T.StructType([*schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
-    return BatchLog(spark, f"{out}/orders", schema), BatchLog(spark, f"{out}/quarantine", rejected)
+    with_reasons = T.StructType([*schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+    return (
+        BatchLog(spark, f"{out}/landing", schema),
+        BatchLog(spark, f"{out}/orders", schema),
+        BatchLog(spark, f"{out}/quarantine", with_reasons),
+        BatchLog(spark, f"{out}/repeats", with_reasons),
+    )
 
 
 def ingest_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """(outcome, n_rows): 'stored' plus one row per rejection reason."""
-    stored, quarantine = _ingest_logs(spark, out)
+    _, stored, rejected, repeats = _ingest_logs(spark, out)
     n_stored = stored.read().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("stored").alias("outcome"), "n_rows")
-    reasons = (
-        quarantine.read()
-        .select(F.explode("reasons").alias("outcome"))
-        .groupBy("outcome")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    quarantined = rejected.read().select("reasons").unionByName(
+        spark.read.schema(repeats.schema).parquet(repeats.path).select("reasons")
     )
+    reasons = quarantined.select(F.explode("reasons").alias("outcome")).groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
     return n_stored.unionByName(reasons).where(F.col("n_rows") > 0)
