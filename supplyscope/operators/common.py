@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from supplyscope.functions import pct
+from supplyscope.workspace import shared_root
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -72,3 +73,31 @@ def exact_percentiles(
         out = out.withColumn(name, lo_v + frac * (hi_v - lo_v))
     out = out.drop(*[c for c in out.columns if c.startswith("_") and c != "_g"])
     return out.drop("_g") if not group_cols else out
+
+
+def dense_codes(values: DataFrame, col: str, code: str = "code") -> DataFrame:
+    """Zero-based rank of each distinct ``col`` value in ascending order.
+
+    Distributed: values are range-partitioned and sorted within partitions,
+    so a value's rank is its position in its partition plus the number of
+    values in all earlier partitions. Only the per-partition counts (one row
+    per partition) are ordered globally; nothing passes through one task or
+    the Spark driver. The ranged values are checkpointed so both uses see the
+    same partitioning.
+    """
+    spark = values.sparkSession
+    shared_root(spark)
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    n_parts = max(spark.sparkContext.defaultParallelism, 1)
+    ranged = (
+        distinct.repartitionByRange(n_parts, col)
+        .sortWithinPartitions(col)
+        .select(col, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono"))
+        .checkpoint(eager=True)
+    )
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so this unpartitioned window is tiny.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return ranged.join(F.broadcast(offsets), "_pid").select(col, (F.col("_offset") + local).cast("int").alias(code))

@@ -265,3 +265,14 @@ def test_seasonality_counts_null_dates_as_other(spark):
                                          order("c", order_date=None), order("d", order_date=D(2024, 1, 1))])
     r = portfolio.seasonality_ratio(po).collect()[0]
     assert (r.peak_n, r.other_avg, r.ratio) == (2, 2 / 3, 2.0)
+
+
+def test_dense_codes_rank_distinct_values_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from supplyscope.operators.common import dense_codes
+
+    df = spark.range(5000).select(F.format_string("K%05d", (F.col("id") * 7919) % 3001).alias("k")).repartition(13)
+    got = {r.k: r.code for r in dense_codes(df, "k").collect()}
+    keys = sorted(got)
+    assert [got[k] for k in keys] == list(range(len(keys))) and len(keys) == 3001
