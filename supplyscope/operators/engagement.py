@@ -113,3 +113,23 @@ def expiring_contracts(
 def renewal_status_mix(ct: DataFrame) -> DataFrame:
     return ct.where(F.col("renewal_status").isNotNull()).groupBy("renewal_status").agg(F.count(F.lit(1)).alias("n"))
 
+
+
+def unresolved_communications(comm: DataFrame, as_of=AS_OF, hours: float = 48.0) -> DataFrame:
+    """Per supplier, communications not resolved (resolved not exactly 'Yes') and
+    how many of them are older than ``hours`` on the as-of date.
+
+    Unresolved rows carry no response time, so age is measured from comm_date.
+    """
+    as_of_c = date_lit(as_date(as_of))
+    age_hours = days_between(as_of_c, "comm_date") * F.lit(24)
+    return (
+        comm.where(~F.col("resolved").eqNullSafe(F.lit("Yes")))
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_unresolved"),
+            F.count_if(age_hours > F.lit(float(hours))).alias("n_unresolved_over_limit"),
+            F.min("comm_date").alias("oldest_comm_date"),
+        )
+        .orderBy("supplier_id")
+    )

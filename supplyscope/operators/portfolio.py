@@ -58,7 +58,7 @@ def executive_kpis(
     sup: DataFrame, po: DataFrame, qi: DataFrame, ct: DataFrame, scope: Scope | None = None, as_of=AS_OF
 ) -> DataFrame:
     """Six headline KPIs; the scope narrows the order KPIs only."""
-    as_of = as_of_lit = date_lit(as_date(as_of))
+    as_of_c = date_lit(as_date(as_of))
     scoped = orders_in_scope(po, scope)
     done = delivered(scoped)
     active = sup.agg(F.count_if(F.col("is_active") == 1).alias("active_suppliers"))
@@ -72,7 +72,7 @@ def executive_kpis(
     defects = qi.agg(F.coalesce(round_half_even(exact_mean("defect_rate_pct"), 1), F.lit(0.0)).alias("avg_defect_rate"))
     pending = scoped.agg(F.count_if(F.col("status") == "Pending").alias("open_orders"))
     expiring = ct.agg(
-        F.count_if(F.col("end_date").between(as_of_lit, F.date_add(as_of, 30))).alias("expiring_contracts")
+        F.count_if(F.col("end_date").between(as_of_c, F.date_add(as_of_c, 30))).alias("expiring_contracts")
     )
     return one_row(active, delivery, defects, pending, expiring).select(
         "active_suppliers", "on_time_pct", "avg_lead_time", "avg_defect_rate", "open_orders", "expiring_contracts"
@@ -232,3 +232,46 @@ def monthly_supplier_kpis(po: DataFrame, gr: DataFrame, qi: DataFrame, comm: Dat
             "avg_response_hours",
         )
     )
+
+
+def _price_variance(po: DataFrame, sup: DataFrame) -> DataFrame:
+    """Orders with (unit_price - baseline index) / baseline index * 100 of their supplier."""
+    return (
+        po.select("supplier_id", "category", "order_date", "unit_price")
+        .join(sup.select("supplier_id", "baseline_price_index"), "supplier_id")
+        .select(
+            "supplier_id",
+            "category",
+            "order_date",
+            (
+                F.try_divide(F.col("unit_price") - F.col("baseline_price_index"), F.col("baseline_price_index"))
+                * F.lit(100.0)
+            ).alias("cost_variance_pct"),
+        )
+        .where(F.col("cost_variance_pct").isNotNull())
+    )
+
+
+def cost_variance_by_supplier(po: DataFrame, sup: DataFrame) -> DataFrame:
+    """Mean and largest price variance against each supplier's baseline index."""
+    return (
+        _price_variance(po, sup)
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            exact_mean("cost_variance_pct").alias("cost_variance_pct"),
+            F.max("cost_variance_pct").alias("max_cost_variance_pct"),
+        )
+        .orderBy("supplier_id")
+    )
+
+
+def cost_variance_by_month(po: DataFrame, sup: DataFrame) -> DataFrame:
+    """Mean price variance per order category and order month, to follow price drift."""
+    return (
+        _price_variance(po, sup)
+        .where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
+        .groupBy("category", month_start("order_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_orders"), exact_mean("cost_variance_pct").alias("cost_variance_pct"))
+        .orderBy("category", "month")
+    )

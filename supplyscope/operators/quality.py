@@ -121,3 +121,30 @@ def inspection_result_mix(qi: DataFrame, gr: DataFrame, po: DataFrame, scope: Sc
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return with_share(counts).select("inspection_result", "n", "pct")
+
+
+def inspection_failure_rate(qi: DataFrame, gr: DataFrame, po: DataFrame) -> DataFrame:
+    """Per supplier, share of inspections whose stored result is exactly 'Fail'.
+
+    Inspections are traced receipt -> order to the supplier (every match
+    counts); the failure counts are reduced per receipt before the join.
+    """
+    per_receipt = qi.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("inspection_result") == "Fail").alias("_fail")
+    )
+    return (
+        gr.select("receipt_id", "po_id")
+        .join(per_receipt, "receipt_id")
+        .join(po.select("po_id", "supplier_id").where(F.col("supplier_id").isNotNull()), "po_id")
+        .groupBy("supplier_id")
+        .agg(F.sum("_n").alias("n_inspections"), F.sum("_fail").alias("n_failed"))
+        .select(
+            "supplier_id",
+            "n_inspections",
+            "n_failed",
+            (F.lit(100.0) * F.col("n_failed").cast("double") / F.col("n_inspections").cast("double")).alias(
+                "failure_rate_pct"
+            ),
+        )
+        .orderBy("supplier_id")
+    )

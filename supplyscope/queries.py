@@ -491,3 +491,25 @@ def monthly_order_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming_jobs.monthly_order_volume_stream(
         spark, io.table_path(root, "purchase_orders"), _run_dir(spark, "monthly_order_volume_stream", root)
     )
+
+
+# ------------------------------------------------------------ further KPIs
+
+def inspection_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    qi, gr, po = _t(spark, root, "quality_inspections", "goods_receipts", "purchase_orders")
+    return quality.inspection_failure_rate(qi, gr, po)
+
+
+def cost_variance_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    po, sup = _t(spark, root, "purchase_orders", "suppliers")
+    return portfolio.cost_variance_by_supplier(po, sup)
+
+
+def cost_variance_by_month(spark: SparkSession, root: str) -> DataFrame:
+    po, sup = _t(spark, root, "purchase_orders", "suppliers")
+    return portfolio.cost_variance_by_month(po, sup)
+
+
+def unresolved_communications(spark: SparkSession, root: str) -> DataFrame:
+    (comm,) = _t(spark, root, "communications")
+    return engagement.unresolved_communications(comm, AS_OF)
