@@ -14,8 +14,14 @@ from supplyscope.operators.scope import date_window
 AS_OF = _dt.date(2026, 4, 9)
 
 
+def filter_communications(comm: DataFrame, start=None, end=None, resolved_only: bool = False) -> DataFrame:
+    """Communications with start <= comm_date <= end; optionally only resolved exactly 'Yes'."""
+    out = comm.where(date_window("comm_date", start, end))
+    return out.where(F.col("resolved") == "Yes") if resolved_only else out
+
+
 def resolved_in_window(comm: DataFrame, start=None, end=None) -> DataFrame:
-    return comm.where((F.col("resolved") == "Yes") & date_window("comm_date", start, end))
+    return filter_communications(comm, start, end, resolved_only=True)
 
 
 def slowest_responders(

@@ -1,12 +1,14 @@
 """Table schemas, readers and writers."""
 
 from supplyscope.sources.io import (
+    coerce_dates,
     conform,
     export_tables_csv,
     load_procurement_tables,
     read_csv_table,
     read_table,
     read_tables,
+    sql_query,
     store_tables,
     table_path,
     write_csv,
@@ -16,6 +18,7 @@ from supplyscope.sources.schemas import SCHEMAS, TABLES, key_of
 __all__ = [
     "SCHEMAS",
     "TABLES",
+    "coerce_dates",
     "conform",
     "export_tables_csv",
     "key_of",
@@ -23,6 +26,7 @@ __all__ = [
     "read_csv_table",
     "read_table",
     "read_tables",
+    "sql_query",
     "store_tables",
     "table_path",
     "write_csv",

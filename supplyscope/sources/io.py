@@ -123,3 +123,29 @@ def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], targ
         write_csv(df, f"{base}/{name}")
     back = {name: read_csv_table(spark, f"{base}/{name}", name) for name in tables}
     return _row_counts(spark, back)
+
+
+def coerce_dates(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
+    """Parse text columns to dates (yyyy-MM-dd).
+
+    Lenient mode turns unparseable text into NULL, as dashboards need; strict
+    mode fails the job on the first bad value, as model training needs.
+    """
+    out = df
+    for c in cols:
+        parsed = F.try_to_date(F.col(c), "yyyy-MM-dd")
+        if strict:
+            bad = F.raise_error(F.concat(F.lit(f"bad date in {c}: "), F.col(c))).cast("date")
+            parsed = F.when(F.col(c).isNull(), F.lit(None).cast("date")).otherwise(F.coalesce(parsed, bad))
+        out = out.withColumn(c, parsed)
+    return out
+
+
+def sql_query(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Run parameterised Spark SQL over the given tables, each visible under its name.
+
+    Parameters are bound by name (``:name`` markers), never pasted into the text.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})
