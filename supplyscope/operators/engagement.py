@@ -139,3 +139,43 @@ def unresolved_communications(comm: DataFrame, as_of=AS_OF, hours: float = 48.0)
         )
         .orderBy("supplier_id")
     )
+
+
+def supplier_sla_compliance(po: DataFrame, ct: DataFrame) -> DataFrame:
+    """Per supplier, completed orders measured against the lead-time SLA of the
+    contract in force on the order date (the strictest one when terms overlap).
+
+    Orders are first reduced to (supplier, order date, lead time, count), so
+    the interval join to contracts touches one row per distinct day and lead
+    time rather than every order, and repeated rows still count each time.
+    """
+    lead = days_between("actual_delivery", "order_date")
+    orders = (
+        po.where(F.col("status").isin("Delivered", "Delayed") & F.col("actual_delivery").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("supplier_id", "order_date", lead.alias("lead"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    terms = ct.where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("sla_lead_time_days").isNotNull()
+    ).select(F.col("supplier_id").alias("_sid"), "start_date", "end_date", "sla_lead_time_days")
+    covered = orders.join(
+        terms,
+        (orders["supplier_id"] == terms["_sid"])
+        & (orders["order_date"] >= terms["start_date"])
+        & (orders["order_date"] <= terms["end_date"]),
+    )
+    strictest = covered.groupBy("supplier_id", "order_date", "lead", "_n").agg(F.min("sla_lead_time_days").alias("_sla"))
+    return (
+        strictest.groupBy("supplier_id")
+        .agg(
+            F.sum("_n").alias("n_orders_under_sla"),
+            F.sum(F.when(F.col("lead") <= F.col("_sla"), F.col("_n")).otherwise(0)).alias("n_within_sla"),
+        )
+        .select(
+            "supplier_id",
+            F.col("n_orders_under_sla").cast("long").alias("n_orders_under_sla"),
+            F.col("n_within_sla").cast("long").alias("n_within_sla"),
+            pct(F.col("n_within_sla"), F.col("n_orders_under_sla")).alias("sla_compliance_pct"),
+        )
+        .orderBy("supplier_id")
+    )

@@ -513,3 +513,8 @@ def cost_variance_by_month(spark: SparkSession, root: str) -> DataFrame:
 def unresolved_communications(spark: SparkSession, root: str) -> DataFrame:
     (comm,) = _t(spark, root, "communications")
     return engagement.unresolved_communications(comm, AS_OF)
+
+
+def supplier_sla_compliance(spark: SparkSession, root: str) -> DataFrame:
+    po, ct = _t(spark, root, "purchase_orders", "contracts")
+    return engagement.supplier_sla_compliance(po, ct)
