@@ -177,3 +177,22 @@ def test_feature_table_layout(spark):
     codes = sorted({r.supplier_code for r in rows})
     assert codes == list(range(len(codes)))
     assert all(sum(r.category_flags) <= 1 and len(r.category_flags) <= len(cats) for r in rows)
+
+
+def test_lead_time_training_laws_at_full_size(spark):
+    tables = io.read_tables(spark, data_dir("sf0.001"))
+    out = spark.conf.get("spark.checkpoint.dir") + "/lead_time_test"
+    run = model_jobs.lead_time_model_training(spark, tables, out)
+    metrics = {r.model: r for r in run.metrics.collect()}
+    assert set(metrics) == {"linear", "forest"}
+    n_rows = run.features.count()
+    for m in metrics.values():
+        assert m.r_squared > 0 and m.rmse >= m.mae and m.n_train + m.n_test == m.n_rows == n_rows
+    assert metrics["linear"].n_test == metrics["forest"].n_test
+    imp = run.importances.collect()
+    assert abs(sum(r.importance for r in imp) - 1) < 1e-6 and all(r.importance >= 0 for r in imp)
+    top3 = [r.feature for r in sorted(imp, key=lambda r: -r.importance)[:3]]
+    assert "expected_lead_time_days" in top3 or "historical_avg_lead_time" in top3
+    labels = run.features.where(~F.col("is_test")).agg(F.min("label"), F.max("label")).collect()[0]
+    preds = run.forest_predictions.where("prediction IS NOT NULL").agg(F.min("prediction"), F.max("prediction")).collect()[0]
+    assert labels[0] <= preds[0] and preds[1] <= labels[1]
