@@ -81,3 +81,20 @@ def test_order_ingest_quarantines_repeats_and_invalid_rows_across_restarts(spark
     assert split == {"stored": 3, "repeated": 3, "foreign_key": 1, "domain": 1, "not_null": 1}
     stored = {r.po_id for r in spark.read.parquet(os.path.join(out, "orders")).collect()}
     assert stored == {"P1", "P2", "P6"}
+
+
+def test_keyed_result_snapshots_give_the_latest_row_per_key(spark):
+    from supplyscope.streaming.tables import KeyedResult
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "result")
+    table = KeyedResult(spark, path, ["k"], snapshot_every=4)
+    expected = {}
+    for b in range(11):
+        rows = [(f"k{(b * 3 + i) % 7}", float(b * 10 + i)) for i in range(3)]
+        for k, v in rows:
+            expected[k] = v
+        table.write(spark.createDataFrame(rows, "k string, v double"), b)
+    assert sorted(os.listdir(path + "_snapshots")) == ["upto=3", "upto=7"]
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    table.write(spark.createDataFrame([("k0", -1.0)], "k string, v double"), 7)
+    assert {r.k: r.v for r in table.read().collect()}["k0"] == expected["k0"]
