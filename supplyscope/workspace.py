@@ -12,20 +12,24 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="supplyscope-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
+    root = tempfile.mkdtemp(prefix="supplyscope-")
+    sc.setCheckpointDir(root)
+    _LOCAL_ROOTS[sc.applicationId] = root
+    return root
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
