@@ -53,9 +53,14 @@ def _all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return io.read_tables(spark, root)
 
 
+# Version of the on-disk layout of job outputs and stream checkpoints; a new
+# layout gets new folders instead of resuming from an incompatible old one.
+OUTPUT_LAYOUT = "3"
+
+
 def _run_dir(spark: SparkSession, job: str, root: str) -> str:
     """Output folder of ``job`` for the input folder ``root`` (stable across reruns)."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{OUTPUT_LAYOUT}".encode()).hexdigest()[:12]
     return shared_path(spark, job, tag)
 
 

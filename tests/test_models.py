@@ -13,6 +13,7 @@ from supplyscope.models.splits import split_by_key, split_stratified
 from supplyscope.operators import risk
 from supplyscope.plans import model_jobs
 from supplyscope.sources import io
+from supplyscope.workspace import shared_root
 from tests.conftest import data_dir
 
 
@@ -84,7 +85,7 @@ def test_isolation_forest_flags_planted_outliers(spark):
 
 def test_anomaly_job_laws(spark):
     tables = io.read_tables(spark, data_dir("sf0.001"))
-    out = spark.conf.get("spark.checkpoint.dir") + "/anomaly_test"
+    out = shared_root(spark) + "/tests/anomaly"
     res = model_jobs.receipt_anomaly_detection(spark, tables, out)
     pdf = res.toPandas()
     scored = pdf[pdf["anomaly_score"].notna()]
@@ -142,7 +143,7 @@ def test_lead_time_regressors_obey_their_laws(spark):
 
 def test_risk_classifier_reloads_and_reports(spark):
     tables = io.read_tables(spark, data_dir("sf0.01"))
-    out = spark.conf.get("spark.checkpoint.dir") + "/risk_test"
+    out = shared_root(spark) + "/tests/risk"
     run = model_jobs.supplier_risk_scoring(spark, tables, out, trees=30)
     same = model_jobs.risk_model_reload(spark, run)
     assert same.where(~F.col("same_as_before")).count() == 0
@@ -181,7 +182,7 @@ def test_feature_table_layout(spark):
 
 def test_lead_time_training_laws_at_full_size(spark):
     tables = io.read_tables(spark, data_dir("sf0.001"))
-    out = spark.conf.get("spark.checkpoint.dir") + "/lead_time_test"
+    out = shared_root(spark) + "/tests/lead_time"
     run = model_jobs.lead_time_model_training(spark, tables, out)
     metrics = {r.model: r for r in run.metrics.collect()}
     assert set(metrics) == {"linear", "forest"}
