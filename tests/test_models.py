@@ -10,7 +10,6 @@ from supplyscope.models import classification, forecast, regression
 from supplyscope.models.features import lead_time_feature_table
 from supplyscope.models.isolation_forest import Forest, fit_isolation_forest, score_rows
 from supplyscope.models.splits import split_by_key, split_stratified
-from supplyscope.operators import risk
 from supplyscope.plans import model_jobs
 from supplyscope.sources import io
 from supplyscope.workspace import shared_root
