@@ -293,8 +293,8 @@ def supplier_scorecard(scored: DataFrame, sup: DataFrame, po: DataFrame) -> Data
     )
 
 
-def supplier_radar(scored: DataFrame, comm: DataFrame, gr: DataFrame, po: DataFrame) -> DataFrame:
-    """Five 0-100 axes: delivery, quality, responsiveness, cost compliance, fulfillment."""
+def with_radar_inputs(scored: DataFrame, comm: DataFrame, gr: DataFrame, po: DataFrame) -> DataFrame:
+    """``scored`` plus the two aggregates the radar needs (resolved hours, receipt sums)."""
     hours = (
         comm.where((F.col("resolved") == "Yes") & F.col("response_time_hours").isNotNull())
         .groupBy("supplier_id")
@@ -303,24 +303,27 @@ def supplier_radar(scored: DataFrame, comm: DataFrame, gr: DataFrame, po: DataFr
     received = receipt_pairs(gr, po).groupBy("supplier_id").agg(
         exact_sum("received_quantity").alias("_received"), exact_sum("quantity").alias("_ordered")
     )
+    return scored.join(hours, "supplier_id", "left").join(received, "supplier_id", "left")
+
+
+def radar_axes() -> list[Column]:
+    """The five 0-100 axes over a frame built by :func:`with_radar_inputs`."""
     fulfil = F.when(
         F.col("_ordered") > 0,
         F.least(F.lit(100.0), F.lit(100.0) * F.coalesce(F.col("_received"), F.lit(0.0)) / F.col("_ordered")),
     ).otherwise(F.lit(90.0))
-    return (
-        scored.join(hours, "supplier_id", "left")
-        .join(received, "supplier_id", "left")
-        .select(
-            "supplier_id",
-            F.col("on_time_rate").alias("delivery"),
-            F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(5.0) * F.col("avg_defect_rate")).alias("quality"),
-            clip(F.lit(100.0) - F.lit(1.5) * F.coalesce(F.col("_hours"), F.lit(48.0)), 0.0, 100.0).alias(
-                "responsiveness"
-            ),
-            clip(F.lit(100.0) - F.abs(F.col("risk_score") - F.lit(50.0)), 0.0, 100.0).alias("cost_compliance"),
-            fulfil.alias("fulfillment"),
-        )
-    )
+    return [
+        F.col("on_time_rate").alias("delivery"),
+        F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(5.0) * F.col("avg_defect_rate")).alias("quality"),
+        clip(F.lit(100.0) - F.lit(1.5) * F.coalesce(F.col("_hours"), F.lit(48.0)), 0.0, 100.0).alias("responsiveness"),
+        clip(F.lit(100.0) - F.abs(F.col("risk_score") - F.lit(50.0)), 0.0, 100.0).alias("cost_compliance"),
+        fulfil.alias("fulfillment"),
+    ]
+
+
+def supplier_radar(scored: DataFrame, comm: DataFrame, gr: DataFrame, po: DataFrame) -> DataFrame:
+    """Five 0-100 axes: delivery, quality, responsiveness, cost compliance, fulfillment."""
+    return with_radar_inputs(scored, comm, gr, po).select("supplier_id", *radar_axes())
 
 
 def category_benchmark(features: DataFrame) -> DataFrame:
@@ -419,9 +422,18 @@ def category_risk_rollup(scorecard: DataFrame) -> DataFrame:
 
 
 def supplier_profile(
-    scorecard: DataFrame, radar: DataFrame, po: DataFrame, comm: DataFrame, ct: DataFrame, as_of=AS_OF
+    scored: DataFrame,
+    po: DataFrame,
+    gr: DataFrame,
+    comm: DataFrame,
+    ct: DataFrame,
+    as_of=AS_OF,
 ) -> DataFrame:
-    """One wide row per active supplier: scorecard, radar and activity counts."""
+    """One wide row per active supplier: score, label, radar axes and activity counts.
+
+    Built on one lineage of ``scored`` so the supplier features are computed
+    once for every column of the profile.
+    """
     as_of_c = date_lit(as_date(as_of))
     orders = po.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.coalesce(exact_sum("total_value"), F.lit(0.0)).alias("total_spend")
@@ -435,8 +447,8 @@ def supplier_profile(
         F.min(F.when(F.col("end_date") >= as_of_c, F.col("end_date"))).alias("next_contract_end"),
     )
     return (
-        scorecard.select("supplier_id", "risk_score", "risk_label")
-        .join(radar, "supplier_id", "left")
+        with_radar_inputs(scored, comm, gr, po)
+        .select("supplier_id", "risk_score", "risk_label", *radar_axes())
         .join(orders, "supplier_id", "left")
         .join(comms, "supplier_id", "left")
         .join(contracts, "supplier_id", "left")

@@ -303,8 +303,8 @@ def category_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_profile(spark: SparkSession, root: str) -> DataFrame:
-    po, comm, ct = _t(spark, root, "purchase_orders", "communications", "contracts")
-    return risk.supplier_profile(supplier_scorecard(spark, root), supplier_radar(spark, root), po, comm, ct, AS_OF)
+    po, gr, comm, ct = _t(spark, root, "purchase_orders", "goods_receipts", "communications", "contracts")
+    return risk.supplier_profile(_scored(spark, root), po, gr, comm, ct, AS_OF)
 
 
 # ------------------------------------------------------------ lead time
