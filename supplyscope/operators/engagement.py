@@ -179,3 +179,46 @@ def supplier_sla_compliance(po: DataFrame, ct: DataFrame) -> DataFrame:
         )
         .orderBy("supplier_id")
     )
+
+
+def supplier_defect_limit_compliance(qi: DataFrame, gr: DataFrame, po: DataFrame, ct: DataFrame) -> DataFrame:
+    """Per supplier, inspections measured against the defect limit of the contract
+    in force on the order date (the strictest one when terms overlap).
+
+    Inspections are traced receipt -> order (every match counts) and reduced
+    to (supplier, order date, defect rate, count) before the interval join.
+    """
+    traced = (
+        qi.where(F.col("defect_rate_pct").isNotNull())
+        .select("receipt_id", "defect_rate_pct")
+        .join(gr.select("receipt_id", "po_id"), "receipt_id")
+        .join(po.where(F.col("order_date").isNotNull()).select("po_id", "supplier_id", "order_date"), "po_id")
+        .groupBy("supplier_id", "order_date", "defect_rate_pct")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    terms = ct.where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & F.col("sla_defect_limit_pct").isNotNull()
+    ).select(F.col("supplier_id").alias("_sid"), "start_date", "end_date", "sla_defect_limit_pct")
+    covered = traced.join(
+        terms,
+        (traced["supplier_id"] == terms["_sid"])
+        & (traced["order_date"] >= terms["start_date"])
+        & (traced["order_date"] <= terms["end_date"]),
+    )
+    strictest = covered.groupBy("supplier_id", "order_date", "defect_rate_pct", "_n").agg(
+        F.min("sla_defect_limit_pct").alias("_limit")
+    )
+    return (
+        strictest.groupBy("supplier_id")
+        .agg(
+            F.sum("_n").alias("n_inspections_under_limit"),
+            F.sum(F.when(F.col("defect_rate_pct") <= F.col("_limit"), F.col("_n")).otherwise(0)).alias("n_within_limit"),
+        )
+        .select(
+            "supplier_id",
+            F.col("n_inspections_under_limit").cast("long").alias("n_inspections_under_limit"),
+            F.col("n_within_limit").cast("long").alias("n_within_limit"),
+            pct(F.col("n_within_limit"), F.col("n_inspections_under_limit")).alias("defect_compliance_pct"),
+        )
+        .orderBy("supplier_id")
+    )

@@ -523,3 +523,8 @@ def unresolved_communications(spark: SparkSession, root: str) -> DataFrame:
 def supplier_sla_compliance(spark: SparkSession, root: str) -> DataFrame:
     po, ct = _t(spark, root, "purchase_orders", "contracts")
     return engagement.supplier_sla_compliance(po, ct)
+
+
+def supplier_defect_limit_compliance(spark: SparkSession, root: str) -> DataFrame:
+    qi, gr, po, ct = _t(spark, root, "quality_inspections", "goods_receipts", "purchase_orders", "contracts")
+    return engagement.supplier_defect_limit_compliance(qi, gr, po, ct)
