@@ -7,10 +7,11 @@ short lists are merged, and only documents met there are looked up in its long
 lists by binary search. Here Spark sorts and merges the short lists of all
 documents at once, and tasks probe the rest of the candidates' sorted sets.
 
-A pair that overlaps in T elements meets in one of the first |A| - T + 1 short
-lists, so no link is lost. Documents with equal sets form one class. Within a
-list, each class is first compared with one centre only; what this links needs
-no further comparison, so a large group of near copies costs a few rows each.
+A pair that overlaps in T elements meets at least MEETINGS times in the first
+|A| - T + MEETINGS short lists, so no link is lost. Documents with equal sets
+form one class. Within a list, each class is first compared with one centre
+only; what this links needs no further comparison, so a large group of near
+copies costs a few rows each.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscope.llm.batches import small_enough, stored, text_bytes
@@ -29,8 +30,8 @@ from supplyscope.llm.fingerprints import lower_ascii, mix, shingle_hashes, word_
 
 #: Buckets in which n-grams are counted to tell long lists from short ones.
 BUCKETS = 1 << 18
-_SET = "text_key long, key binary, size int"
-_POSTING = "shingle long, key binary, size int, position int"
+#: Short lists in which a pair must meet, unless the sets are smaller.
+MEETINGS = 3
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,8 +46,8 @@ def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield shingle_hashes(words[a:b], int(b - a)) if b > a else words[:0]
 
 
-def _key(shingles: np.ndarray) -> bytes:
-    return xxhash.xxh3_128_digest(shingles.tobytes())
+def _key(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
 def _profiles(width: int):
@@ -62,27 +63,22 @@ def _profiles(width: int):
                 np.add.at(counts, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
             none = pa.nulls(len(keys), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), none, none],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), none, none],
                 names=["doc_id", "text_key", "key", "size", "bucket", "uses"],
             )
         usual = counts.mean()
         often = np.flatnonzero(counts > usual + 6 * np.sqrt(usual) + 4)
         n = len(often)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int32()), pa.array(often), pa.array(counts[often])],
+            [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.array(often), pa.array(counts[often])],
             names=["doc_id", "text_key", "key", "size", "bucket", "uses"],
         )
 
     return scan
 
 
-def _needed(a: Column, b: Column, percent: int) -> Column:
-    """The overlap T that sets of these sizes need."""
-    return F.ceil(percent * (a + b) / F.lit(100 + percent))
-
-
 def _short_lists(uses, width: int, percent: int):
-    """Postings of each set in its shortest lists, as many as a similar set could avoid, and one."""
+    """Postings of each set in its shortest lists: as many as a similar set can avoid, and MEETINGS."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = uses.value
@@ -98,7 +94,8 @@ def _short_lists(uses, width: int, percent: int):
                 if key in seen:
                     continue
                 seen.add(key)
-                first = size - -(-size * percent // 100) + 1
+                least = -(-size * percent // 100)
+                first = size - least + min(MEETINGS, least)
                 order = np.lexsort((mix(shingles), frequency[(shingles % np.uint64(BUCKETS)).astype(np.int64)]))
                 out.append(shingles[order[:first]].view(np.int64))
                 keys.append(key)
@@ -110,7 +107,7 @@ def _short_lists(uses, width: int, percent: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate(out)),
-                        pa.array(keys, pa.binary()).take(each),
+                        pa.array(keys, pa.int64()).take(each),
                         pa.array(sizes, pa.int32()).take(each),
                         pa.array(np.concatenate([np.arange(len(x), dtype=np.int32) for x in out])),
                     ],
@@ -120,13 +117,11 @@ def _short_lists(uses, width: int, percent: int):
     return scan
 
 
-def _keyed_sets(width: int):
+def _role_sets(width: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch.column("text"), width))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"]
-            )
+            sets = [s.tobytes() for s in _sets(batch.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("centre"), pa.array(sets, pa.binary())], names=["key", "centre", "shingles"])
 
     return scan
 
@@ -148,16 +143,30 @@ def _probe(percent: int):
     return scan
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("key").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_probe(percent), "a binary, b binary")
+def _links(pairs: DataFrame, members: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys that are similar enough, from the texts of one document each."""
+    roles = pairs.select(F.col("a").alias("key"), F.col("b").alias("centre"))
+    roles = roles.unionByName(pairs.select(F.col("b").alias("key"), F.col("b").alias("centre")).distinct())
+    roles = small_enough(stored(roles.join(members, "key"), "roles"))
+    texts = documents.join(roles, ["doc_id", "text_key"]).select("key", "centre", "text")
+    sets = stored(texts.mapInArrow(_role_sets(width), "key long, centre long, shingles binary"), "sets")
+    own = sets.where("key != centre").select(F.col("key").alias("a"), F.col("centre").alias("b"), F.col("shingles").alias("one"))
+    centres = sets.where("key = centre").select(F.col("key").alias("b"), F.col("shingles").alias("other"))
+    return own.join(centres, "b").select("a", "b", "one", "other").mapInArrow(_probe(percent), "a long, b long")
+
 
+def _pairs(lists: DataFrame, x: str, y: str, percent: int) -> DataFrame:
+    """Pairs of keys (a, b) that meet often enough in short lists, with the number of meetings.
 
-def _can_reach(a: str, b: str, percent: int) -> Column:
-    """Whether two members of a list can still overlap enough from their places in it on."""
-    left = F.least(F.col(f"{a}.size") - F.col(f"{a}.position"), F.col(f"{b}.size") - F.col(f"{b}.position"))
-    return left >= _needed(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
+    `x` and `y` are structs (key, size, position) of two members of a list.
+    From the k-th meeting on, a pair can overlap in at most T - k + 1 fewer elements.
+    """
+    size, place = [F.col(f"{s}.size") for s in (x, y)], [F.col(f"{s}.size") - F.col(f"{s}.position") for s in (x, y)]
+    needed = F.ceil(percent * (size[0] + size[1]) / F.lit(100 + percent))
+    meetings = F.least(F.lit(MEETINGS), *(F.ceil(n * percent / 100) for n in size))
+    met = lists.where(F.least(*place) > needed - meetings)
+    met = met.groupBy(F.col(f"{x}.key").alias("a"), F.col(f"{y}.key").alias("b")).agg(F.count("*").alias("met"), F.min(meetings).alias("needed"))
+    return met.where("met >= needed").select("a", "b", "met")
 
 
 def similar_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -170,45 +179,41 @@ def similar_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> D
     its set), component_id (the smallest doc_id reachable over links) and
     text_key (xxhash64 of text), which tells texts under one doc_id apart.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     spark = documents.sparkSession
-    profile = stored(documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(_profiles(width), f"doc_id long, {_SET}, bucket long, uses long"), "profiles")
+    profile = stored(documents.mapInArrow(_profiles(width), "doc_id long, text_key long, key long, size int, bucket long, uses long"), "profiles")
     uses = np.zeros(BUCKETS, np.int64)
     for row in profile.where("bucket is not null").groupBy("bucket").agg(F.sum("uses").alias("uses")).collect():
         uses[row.bucket] = row.uses  # at most BUCKETS rows
     profile = profile.where("bucket is null").select("doc_id", "text_key", "key", "size")
+    members = profile.groupBy("key").agg(F.min_by("doc_id", "text_key").alias("doc_id"), F.min("text_key").alias("text_key"))
 
     shared = spark.sparkContext.broadcast(uses)
-    postings = stored(documents.mapInArrow(_short_lists(shared, width, percent), _POSTING), "postings")
-    member = F.struct(F.col("position") / F.col("size"), F.col("key"), F.col("size"), F.col("position"))
-    lists = postings.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.min(member).alias("centre"))
-    lists = lists.where("least < most").select("shingle", F.struct("centre.key", "centre.size", "centre.position").alias("centre"))
-    postings = stored(postings.join(lists, "shingle"), "shared-postings").withColumn("own", F.struct("key", "size", "position"))
-
-    keys = postings.select("key").distinct()
-    wanted = profile.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    texts = documents.join(small_enough(stored(wanted, "members")), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_keyed_sets(width), "key binary, shingles binary").dropDuplicates(["key"]), "sets")
-
-    meets = postings.where("key != centre.key").where(_can_reach("own", "centre", percent))
-    best = meets.groupBy(F.col("key").alias("a"), F.col("centre.key").alias("b")).count()
-    best = best.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = stored(_links(best, sets, percent), "first-links")
+    postings = documents.select("text").mapInArrow(_short_lists(shared, width, percent), "shingle long, key long, size int, position int")
+    postings = stored(postings, "postings")
+    several = postings.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
+    postings = stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-postings")
+    postings = postings.select("shingle", F.struct("key", "size", "position").alias("own"))
+
+    place = F.struct(F.col("own.position") / F.col("own.size"), "own")
+    centres = postings.groupBy("shingle").agg(F.min(place)["own"].alias("centre"))
+    pairs = _pairs(postings.join(centres, "shingle").where("own.key != centre.key"), "own", "centre", percent)
+    pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
+    links = stored(_links(stored(pairs, "first-pairs"), members, documents, width, percent), "first-links")
     labels = stored(connected_components(links), "first-components")
 
-    named = postings.join(labels.withColumnRenamed("node", "key"), "key", "left").select(
-        "shingle", "own", F.coalesce("component", "key").alias("component")
-    )
+    named = postings.join(labels.withColumnRenamed("node", "key"), F.col("own.key") == F.col("key"), "left")
+    named = named.select("shingle", "own", F.coalesce("component", "own.key").alias("component"))
     mixed = named.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("shingle")
     mixed = stored(named.join(mixed, "shingle", "left_semi"), "mixed-lists")
-    pairs = mixed.alias("m").join(mixed.alias("o"), "shingle").where("m.component < o.component")
-    pairs = pairs.select(F.col("m.own").alias("x"), F.col("o.own").alias("y")).where(_can_reach("x", "y", percent))
-    more = stored(_links(pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), sets, percent), "more-links")
+    apart = mixed.alias("m").join(mixed.alias("o"), "shingle").where("m.component < o.component")
+    pairs = _pairs(apart.select(F.col("m.own").alias("x"), F.col("o.own").alias("y")), "x", "y", percent)
+    more = stored(_links(stored(pairs, "more-pairs"), members, documents, width, percent), "more-links")
     labels = connected_components(links.unionByName(more))
 
     classes = profile.where("size > 0").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    classes = classes.select("doc_id", "text_key", "key", "size", F.coalesce("component", "key").alias("component"))
+    classes = classes.select("doc_id", "text_key", "size", F.coalesce("component", "key").alias("component"))
     least = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = classes.join(least, "component").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id", "text_key")
-    alone = profile.where("size = 0").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_key")
-    return grouped.unionByName(alone)
+    size = F.col("size").cast("long").alias("n_shingles")
+    grouped = classes.join(least, "component").select("doc_id", size, "component_id", "text_key")
+    return grouped.unionByName(profile.where("size = 0").select("doc_id", size, F.col("doc_id").alias("component_id"), "text_key"))
