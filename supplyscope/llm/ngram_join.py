@@ -192,7 +192,9 @@ def similar_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> D
     postings = documents.select("text").mapInArrow(_short_lists(shared, width, percent), "shingle long, key long, size int, position int")
     postings = stored(postings, "postings")
     several = postings.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
-    postings = stored(postings.join(several.select("shingle"), "shingle", "left_semi"), "shared-postings")
+    # Stored, so that Spark can split a frequent shingle in the join.
+    several = stored(several.select("shingle"), "shared-shingles")
+    postings = stored(postings.join(several, "shingle", "left_semi"), "shared-postings")
     postings = postings.select("shingle", F.struct("key", "size", "position").alias("own"))
 
     place = F.struct(F.col("own.position") / F.col("own.size"), "own")

@@ -240,7 +240,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400, keep: Sequ
         F.struct(*keep).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("doc"), F.xxhash64(text).alias("text_key")
     )
     nodes = stored(keyed.select("doc", "text_key", "text").mapInArrow(_nodes(length), _NODE), "anchors")
-    repeated = nodes.groupBy("core").count().where("count > 1").select("core")
+    # Stored, so that Spark can split a frequent core in the join.
+    repeated = stored(nodes.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
     nodes = stored(nodes.join(repeated, "core", "left_semi"), "repeated-anchors")
     ranges = _repeated_windows(nodes, keyed, length)
     ranges = ranges.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
