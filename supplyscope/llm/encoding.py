@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: The environment variable that names the folder of tokenizer files.
 FOLDER = "TOKENIZER_DIR"
 #: Chunks remembered by a task at a time.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _UNEVEN = re.compile(r"\s | \s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: How byte-level vocabularies of this family split a text, as their library does by default.

@@ -102,12 +102,14 @@ def fit_severity(graded: DataFrame) -> SeverityModel | None:
     return SeverityModel(words, regression, [float(s - steps[0]) for s in steps])
 
 
-def rate_toxicity(documents: DataFrame, labels: DataFrame, reject_above: float = 0.5) -> DataFrame:
+def rate_toxicity(documents: DataFrame, labels: DataFrame, reject_above: float | None = None) -> DataFrame:
     """Rate all documents by a model learned from the labelled ones.
 
     `documents` has columns doc_id and text, `labels` doc_id and toxic (0 or
     1); others are kept, or ignored in `labels`. Adds severity (0 to 2),
-    toxic_share and toxic (toxic_share is over `reject_above`). Null and empty
+    toxic_share and toxic: whether toxic_share is over `reject_above`, or, when
+    that is None, over what one in a thousand clean labelled texts exceeds, but
+    not below 0.1 nor above 0.5. Null and empty
     texts are rated as texts without words. Without labels of both kinds
     nothing is toxic. Labels that are null are left out; of documents with
     several labels each counts.
@@ -116,10 +118,13 @@ def rate_toxicity(documents: DataFrame, labels: DataFrame, reject_above: float =
     share = min(1.0, SAMPLED_TEXTS / max(known.count(), 1))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
     labelled = documents.select("doc_id", "text").join(known.where(drawn), "doc_id")
-    graded = stored(grade_texts(stored(labelled, "labelled")), "graded")
-    model = fit_severity(graded)
+    labelled = stored(labelled, "labelled")
+    model = fit_severity(stored(grade_texts(labelled), "graded"))
+    if model and reject_above is None:
+        clean = model.score(labelled.where("toxic = 0"))
+        reject_above = min(0.5, max(0.1, clean.agg(F.percentile_approx("toxic_share", 0.999, 10_000)).first()[0]))
     if model is None:
         rated = documents.withColumns({"severity": F.lit(0.0), "toxic_share": F.lit(0.0)})
     else:
         rated = model.score(documents)
-    return rated.withColumn("toxic", F.col("toxic_share") > reject_above)
+    return rated.withColumn("toxic", F.col("toxic_share") > (reject_above or 0.0))
