@@ -12,11 +12,13 @@ from supplyscope.operators.common import exact_percentiles, one_row, supplier_na
 from supplyscope.operators.scope import CLOSED, completed, date_window, lead_time, positive_lead
 from supplyscope.sources.schemas import CATEGORIES
 
-SupplierSelection = DataFrame | Iterable[str]
+SupplierSelection = DataFrame | Iterable[str] | None
 
 
 def _select_suppliers(df: DataFrame, supplier_ids: SupplierSelection) -> DataFrame:
-    """Keep rows of the chosen suppliers, given as a frame of ids or a list."""
+    """Keep rows of the chosen suppliers, given as a frame of ids or a list; None keeps all."""
+    if supplier_ids is None:
+        return df.where(F.col("supplier_id").isNotNull())
     if isinstance(supplier_ids, DataFrame):
         return df.join(supplier_ids.select("supplier_id").distinct(), "supplier_id", "left_semi")
     ids = list(supplier_ids)
@@ -26,7 +28,7 @@ def _select_suppliers(df: DataFrame, supplier_ids: SupplierSelection) -> DataFra
 
 
 def monthly_lead_time(
-    po: DataFrame, sup: DataFrame, supplier_ids: SupplierSelection, start=None, end=None
+    po: DataFrame, sup: DataFrame, supplier_ids: SupplierSelection = None, start=None, end=None
 ) -> DataFrame:
     """Mean lead time per chosen supplier and order month (no gap filling)."""
     orders = _select_suppliers(positive_lead(po.where(date_window("order_date", start, end))), supplier_ids)

@@ -140,7 +140,7 @@ def receipt_facts(qi: DataFrame, gr: DataFrame, po: DataFrame, keys: Sequence[st
         *keys,
         "n_inspection_pairs",
         round_half_even(
-            (F.col("_sum_def") / F.col("_n_def").cast("decimal(10,0)")).cast("double"), 2
+            (F.col("_sum_def") / F.col("_n_def").cast("decimal(20,0)")).cast("double"), 2
         ).alias("avg_defect_rate"),
         round_half_even("_fulfil", 2).alias("po_fulfillment_rate"),
         "received_total",

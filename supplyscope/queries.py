@@ -7,16 +7,18 @@ dashboard defaults: no scope, the business date 2026-04-09, the usual k.
 Jobs that write (stored tables, models, streams) keep their outputs under
 the session's shared folder (see :mod:`supplyscope.workspace`). Reports
 derived from one model run (metrics, predictions, importances) reuse that
-run's stored outputs within the same Spark application instead of fitting
-again; :func:`forget_runs` drops them so the next report refits.
+run's stored outputs within the same Spark application, as long as the input
+files stay as they are; :func:`forget_runs` drops them so the next report refits.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyscope.models import classification, features
 from supplyscope.operators import engagement, leadtime, portfolio, quality, risk, validation
@@ -30,17 +32,30 @@ from supplyscope.workspace import shared_path
 AS_OF = _dt.date(2026, 4, 9)
 
 
-_RUNS: dict[tuple[str, str, str], object] = {}
+_RUNS: dict[tuple[str, str, str, int], object] = {}
+
+
+def _input_state(spark: SparkSession, root: str) -> int:
+    """A number that changes when a file of the input tables is replaced, added or removed."""
+    files = spark.read.format("binaryFile").load([io.table_path(root, t) for t in TABLES])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def _once(spark: SparkSession, job: str, root: str, build):
-    """The run of ``job`` over ``root`` in this Spark application, fitted once."""
-    key = (spark.sparkContext.applicationId, job, root.rstrip("/"))
+    """The run of ``job`` over the present files of ``root`` in this application, fitted once.
+
+    ``build`` takes the folder for the run's outputs, a new one each time.
+    """
+    key = (spark.sparkContext.applicationId, job, root.rstrip("/"), _input_state(spark, root))
     if key not in _RUNS:
-        _RUNS[key] = build()
+        _RUNS[key] = build(_new_dir(spark, job))
     return _RUNS[key]
 
 
+def _new_dir(spark: SparkSession, job: str) -> str:
+    return shared_path(spark, job, uuid.uuid4().hex)
+
+
 def forget_runs() -> None:
     _RUNS.clear()
 
@@ -316,7 +331,7 @@ def _ordered_suppliers(po: DataFrame) -> DataFrame:
 
 def monthly_lead_time(spark: SparkSession, root: str) -> DataFrame:
     po, sup = _t(spark, root, "purchase_orders", "suppliers")
-    return leadtime.monthly_lead_time(po, sup, _ordered_suppliers(po))
+    return leadtime.monthly_lead_time(po, sup)
 
 
 def lead_time_volatility(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +364,7 @@ def monthly_series_filled(spark: SparkSession, root: str) -> DataFrame:
 def _risk_run(spark: SparkSession, root: str) -> model_jobs.RiskRun:
     return _once(
         spark, "risk", root,
-        lambda: model_jobs.supplier_risk_scoring(spark, _all(spark, root), _run_dir(spark, "risk", root)),
+        lambda out: model_jobs.supplier_risk_scoring(spark, _all(spark, root), out),
     )
 
 
@@ -370,7 +385,8 @@ def risk_classification_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_model_reload(spark: SparkSession, root: str) -> DataFrame:
-    return model_jobs.risk_model_reload(spark, _risk_run(spark, root))
+    run = model_jobs.supplier_risk_scoring(spark, _all(spark, root), _new_dir(spark, "risk"))
+    return model_jobs.risk_model_reload(spark, run)
 
 
 def risk_suppliers_api(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +401,7 @@ def lead_time_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def _lead_time_run(spark: SparkSession, root: str) -> model_jobs.LeadTimeRun:
     return _once(
         spark, "lead_time", root,
-        lambda: model_jobs.lead_time_model_training(spark, _all(spark, root), _run_dir(spark, "lead_time", root)),
+        lambda out: model_jobs.lead_time_model_training(spark, _all(spark, root), out),
     )
 
 
@@ -407,7 +423,7 @@ def lead_time_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def _forecast_run(spark: SparkSession, root: str) -> model_jobs.ForecastRun:
     (po,) = _t(spark, root, "purchase_orders")
-    return _once(spark, "forecast", root, lambda: model_jobs.lead_time_forecast(spark, po, _run_dir(spark, "forecast", root)))
+    return _once(spark, "forecast", root, lambda out: model_jobs.lead_time_forecast(spark, po, out))
 
 
 def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +443,7 @@ def receipt_features(spark: SparkSession, root: str) -> DataFrame:
 def _anomalies(spark: SparkSession, root: str) -> DataFrame:
     return _once(
         spark, "anomaly", root,
-        lambda: model_jobs.receipt_anomaly_detection(spark, _all(spark, root), _run_dir(spark, "anomaly", root)),
+        lambda out: model_jobs.receipt_anomaly_detection(spark, _all(spark, root), out),
     )
 
 
@@ -449,26 +465,8 @@ def portfolio_summary_api(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_training_run(spark: SparkSession, root: str) -> DataFrame:
-    """The four workflows (reusing this application's runs) and one metrics document."""
-    steps = {
-        "lead_time_model_training": lambda: _lead_time_run(spark, root),
-        "supplier_risk_scoring": lambda: _risk_run(spark, root),
-        "lead_time_forecast": lambda: _forecast_run(spark, root),
-        "receipt_anomaly_detection": lambda: _anomalies(spark, root),
-    }
-    done = {}
-    for name, step in steps.items():
-        try:
-            done[name] = step()
-        except Exception as exc:
-            raise RuntimeError(f"workflow {name} failed: {exc}") from exc
-    return model_jobs.publish_training_metrics(
-        spark,
-        done["lead_time_model_training"],
-        done["supplier_risk_scoring"],
-        done["receipt_anomaly_detection"],
-        _run_dir(spark, "model_metrics", root),
-    )
+    """Fit the four workflows anew and publish one metrics document."""
+    return model_jobs.model_training_run(spark, _all(spark, root), _new_dir(spark, "training"))
 
 
 # ------------------------------------------------------------ streams
