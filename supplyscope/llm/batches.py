@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from supplyscope.workspace import shared_path
 
@@ -51,11 +52,14 @@ def blocks(places: np.ndarray, size: int, overlap: int) -> Iterator[tuple[int, i
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
-    Later jobs then start from files that outlive any executor.
+    Later jobs then start from files that outlive any executor. Columns lose
+    their metadata: MLlib describes each entry of a vector there, and a fit
+    would send that to every task.
     """
     path = shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    plain = StructType([StructField(f.name, f.dataType) for f in df.schema])
+    return df.sparkSession.read.schema(plain).parquet(path)
 
 
 def small_enough(df: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def fit_severity(graded: DataFrame) -> SeverityModel | None:
         maxIter=60,
     )
     words = CountVectorizer(vocabSize=WORDS, minDF=LEAST_TEXTS, binary=True, inputCol="severity_words", outputCol="severity_tf").fit(graded)
-    regression = learner.fit(_with_features(rows, words, top, F.col("threshold")))
+    rows = stored(_with_features(rows, words, top, F.col("threshold")).select("label", "severity_features"), "severity-features")
+    regression = learner.fit(rows)
     steps = regression.coefficients.toArray()[len(words.vocabulary) :]
     return SeverityModel(words, regression, [float(s - steps[0]) for s in steps])
 
