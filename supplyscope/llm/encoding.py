@@ -1,8 +1,9 @@
 """Fast exact token ids for whole texts, from a tokenizer file of the tokenizers library.
 
-Both supported kinds of byte-pair vocabularies never merge across a space, so a
-text's ids are those of its space-separated chunks. Most chunks recur, and each
-task encodes a chunk once.
+Texts are merged by tiktoken, which is several times as fast as the tokenizers
+library. Both supported kinds of byte-pair vocabularies never merge across a
+space, so only the space-separated chunks that the two might treat differently
+go through the latter.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterable
 
@@ -23,6 +25,8 @@ FOLDER = "TOKENIZER_DIR"
 REMEMBERED = 1_000_000
 _UNEVEN = re.compile(r"\s | \s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+#: tiktoken fails on runs of about a million white-space characters.
+_LONG_GAP = re.compile(r"\s{100000}")
 #: How byte-level vocabularies of this family split a text, as their library does by default.
 BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -44,16 +48,16 @@ def byte_letters() -> dict[str, int]:
 
 
 def byte_ranks(settings: dict) -> dict[bytes, int]:
-    """A byte-level vocabulary as merge ranks; its ids are in the order of its merges."""
-    letters = byte_letters()
-    return {bytes(letters[c] for c in token): i for token, i in settings["model"]["vocab"].items()}
+    """A byte-level vocabulary as merge ranks; its ids are in the order of its merges.
 
-
-_LETTERS = {b: letter for letter, b in byte_letters().items()}
-
-
-def _letters(piece: str) -> str:
-    return piece if piece.isascii() else "".join(_LETTERS[b] for b in piece.encode())
+    A space takes the place of the mark for the end of a word, if there is one.
+    """
+    letters, mark = byte_letters(), settings["model"].get("end_of_word_suffix") or None
+    ranks = {}
+    for token, i in settings["model"]["vocab"].items():
+        ends = mark is not None and token.endswith(mark)
+        ranks[bytes(letters[c] for c in (token.removesuffix(mark) if ends else token)) + b" " * ends] = i
+    return ranks
 
 
 class Remembered(dict):
@@ -71,6 +75,11 @@ class Remembered(dict):
             self.clear()
 
 
+def has_long_gap(text: str) -> bool:
+    """Whether a text has too much white space in one place for tiktoken."""
+    return len(text) >= 100_000 and _LONG_GAP.search(text) is not None
+
+
 def chunks(text: str) -> list[str]:
     """Split at single spaces between other characters; no token crosses these places."""
     return _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
@@ -80,36 +89,37 @@ class Encoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
     They equal what the tokenizers library gives with add_special_tokens=False.
+    For vocabularies that mark the end of a word, a space after it is the mark.
     """
 
     def __init__(self, content: str) -> None:
         settings = json.loads(content)
         self.library = Tokenizer.from_str(content)
         self.special = [t["content"] for t in settings["added_tokens"]]
-        self.word_ends = bool(settings["model"].get("end_of_word_suffix"))
-        if self.word_ends:
+        self.pieces = None
+        pattern = BYTE_LEVEL_PIECES
+        if settings["model"].get("end_of_word_suffix"):
             self.pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        else:
-            ranks = byte_ranks(settings)
-            self.ranks = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.first = Remembered(self._ids)
-        self.later = self.first if self.word_ends else Remembered(lambda chunk: self._ids(" " + chunk))
-
-    def _ids(self, chunk: str) -> bytes:
-        odd = not chunk.replace("\n", "").isprintable() or any(s in chunk for s in self.special)
-        if odd:
-            ids = self.library.encode(chunk, add_special_tokens=False).ids
-        elif self.word_ends:
-            lower = chunk.lower() if chunk.isascii() else self.library.normalizer.normalize_str(chunk)
-            model = self.library.model
-            ids = [t.id for piece in self.pieces.findall(lower) for t in model.tokenize(_letters(piece))]
-        else:
-            ids = self.ranks._core_bpe.encode_ordinary(chunk)
-        return array("I", ids).tobytes()
+            pattern = "[^ ]+ "
+        self.merges = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=byte_ranks(settings), special_tokens={})._core_bpe
+
+    def _plain(self, text: str) -> bool:
+        """Whether both libraries split and normalise the text alike."""
+        return text.replace("\n", "").isprintable() and not any(s in text for s in self.special) and not has_long_gap(text)
+
+    def _ids(self, text: str) -> list[int]:
+        if self.pieces:
+            # In lower case only a final sigma depends on its place, here it must not.
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            text = " ".join([w if w.isalpha() else " ".join(self.pieces.findall(w)) for w in text.split()]) + " "
+        return self.merges.encode_ordinary(text)
+
+    def _mixed_ids(self, text: str) -> Iterable[int]:
+        """Ids of a text of which some chunks need the tokenizers library."""
+        first, *rest = chunks(text)
+        for chunk in (first, *(" " + c for c in rest)):
+            yield from self._ids(chunk) if self._plain(chunk) else self.library.encode(chunk, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         for text in texts:
-            first, *rest = chunks(text)
-            yield self.first[first] + b"".join(map(self.later.__getitem__, rest))
-            self.first.trim()
-            self.later.trim()
+            yield array("I", self._ids(text) if self._plain(text) else self._mixed_ids(text)).tobytes()

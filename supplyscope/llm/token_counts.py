@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from supplyscope.llm.batches import texts
-from supplyscope.llm.encoding import BYTE_LEVEL_PIECES, Remembered, byte_ranks, chunks
+from supplyscope.llm.encoding import BYTE_LEVEL_PIECES, Remembered, byte_ranks, chunks, has_long_gap
 
 
 class PrefixCounts:
@@ -66,7 +66,7 @@ class PrefixCounts:
 
     def total(self, chunk: str) -> int:
         """The token count of a whole chunk: that at the end of its last piece."""
-        if any(s in chunk for s in self.special):
+        if has_long_gap(chunk) or any(s in chunk for s in self.special):
             return len(self.library.encode(chunk, add_special_tokens=False).ids)
         return len(self.ordinary(chunk))
 
