@@ -8,6 +8,7 @@ go through the latter.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -123,3 +124,9 @@ class Encoder:
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         for text in texts:
             yield array("I", self._ids(text) if self._plain(text) else self._mixed_ids(text)).tobytes()
+
+
+@functools.lru_cache(maxsize=2)
+def worker_encoder(content: str) -> Encoder:
+    """The encoder of a Python worker, which runs many tasks."""
+    return Encoder(content)

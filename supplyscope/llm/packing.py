@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.llm.batches import stored, texts
-from supplyscope.llm.encoding import Encoder
+from supplyscope.llm.encoding import worker_encoder
 
 #: Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 1_000_000
@@ -114,7 +114,7 @@ def plan_packing(counts: np.ndarray, capacity: int) -> np.ndarray:
 
 def _pieces(content, capacity: int, end_id: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(content.value), end_id.to_bytes(4, "little")
+        encoder, end = worker_encoder(content.value), end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for doc, ids in enumerate(encoder.encode(texts(batch.column("text")))):

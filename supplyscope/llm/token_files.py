@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyscope.llm.batches import stored, texts
-from supplyscope.llm.encoding import Encoder
+from supplyscope.llm.encoding import worker_encoder
 
 _OPTIONS = {
     "compression": "zstd",
@@ -32,7 +32,7 @@ _ROW_BITS = 33
 
 def _encode(content, end_id: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(content.value), end_id.to_bytes(4, "little")
+        encoder, end = worker_encoder(content.value), end_id.to_bytes(4, "little")
         for batch in batches:
             found = [ids + end for ids in encoder.encode(texts(batch.column("text")))]
             places = np.cumsum([0, *(len(x) // 4 for x in found)])
