@@ -56,13 +56,13 @@ def lead_time_volatility(
         in_cat = F.col("category") == F.lit(category)
         has_cat = orders.agg(F.count_if(in_cat).alias("_n_cat"))
         orders = one_row(orders, has_cat).where(in_cat | (F.col("_n_cat") == 0)).drop("_n_cat")
-        cat_suppliers = sup.where(F.col("category") == F.lit(category)).select("supplier_id")
-        orders = orders.join(cat_suppliers, "supplier_id", "left_semi")
     spread = (
         orders.groupBy("supplier_id")
         .agg(F.count(F.lit(1)).alias("_n"), sample_stddev_int(lead_time()).alias("_sd"))
         .where(F.col("_n") >= 2)
     )
+    if category not in (None, "All"):
+        spread = spread.join(sup.where(F.col("category") == F.lit(category)), "supplier_id", "left_semi")
     return (
         spread.join(supplier_names(sup), "supplier_id", "left")
         .select(

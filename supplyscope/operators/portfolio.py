@@ -253,14 +253,30 @@ def _price_variance(po: DataFrame, sup: DataFrame) -> DataFrame:
 
 
 def cost_variance_by_supplier(po: DataFrame, sup: DataFrame) -> DataFrame:
-    """Mean and largest price variance against each supplier's baseline index."""
+    """Mean and largest price variance against each supplier's baseline index.
+
+    The variance is linear in the price, so orders are reduced to one row per
+    supplier before they meet the index.
+    """
+    prices = (
+        po.where(F.col("unit_price").isNotNull())
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            exact_mean("unit_price").alias("mean"),
+            F.min("unit_price").alias("least"),
+            F.max("unit_price").alias("most"),
+        )
+    )
+    base = F.col("baseline_price_index")
+    mean, least, most = ((F.col(c) - base) / base * 100.0 for c in ("mean", "least", "most"))
     return (
-        _price_variance(po, sup)
+        prices.join(sup.where(base != 0).select("supplier_id", "baseline_price_index"), "supplier_id")
         .groupBy("supplier_id")
         .agg(
-            F.count(F.lit(1)).alias("n_orders"),
-            exact_mean("cost_variance_pct").alias("cost_variance_pct"),
-            F.max("cost_variance_pct").alias("max_cost_variance_pct"),
+            F.sum("n").alias("n_orders"),
+            F.avg(mean).alias("cost_variance_pct"),
+            F.max(F.greatest(least, most)).alias("max_cost_variance_pct"),
         )
         .orderBy("supplier_id")
     )

@@ -60,13 +60,11 @@ def defect_histogram(
 
 def defect_vs_delay(qi: DataFrame, gr: DataFrame, po: DataFrame, scope: Scope | None = None) -> DataFrame:
     """In-scope inspections paired with their order's delay, supplier, category and quantity."""
-    scoped_po = orders_in_scope(po, scope)
     return (
-        inspections_in_scope(qi, gr, scoped_po)
-        .select("inspection_id", "receipt_id", "inspection_date", "defect_rate_pct")
+        qi.select("inspection_id", "receipt_id", "inspection_date", "defect_rate_pct")
         .join(gr.select("receipt_id", "po_id"), "receipt_id")
         .join(
-            scoped_po.where(F.col("expected_delivery").isNotNull() & F.col("actual_delivery").isNotNull()).select(
+            orders_in_scope(po, scope).where(F.col("expected_delivery").isNotNull() & F.col("actual_delivery").isNotNull()).select(
                 "po_id",
                 "supplier_id",
                 "category",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.models import classification, features
-from supplyscope.operators import engagement, leadtime, portfolio, quality, risk, validation
+from supplyscope.operators import engagement, leadtime, portfolio, quality, receiving, risk, sourcing, trends, validation
 from supplyscope.operators.scope import orders_in_scope as _orders_in_scope
 from supplyscope.plans import data_jobs, model_jobs
 from supplyscope.sources import io
@@ -496,6 +496,48 @@ def monthly_order_volume_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def inspection_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    gr, po = _t(spark, root, "goods_receipts", "purchase_orders")
+    out = _run_dir(spark, "inspection_alerts_stream", root)
+    return streaming_jobs.inspection_alerts_stream(spark, io.table_path(root, "quality_inspections"), gr, po, out)
+
+
+# ------------------------------------------------------------ trends, receiving and sourcing
+
+def supplier_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.supplier_risk_trend(quarterly_risk_scores(spark, root))
+
+
+def supplier_defect_trend(spark: SparkSession, root: str) -> DataFrame:
+    qi, gr, po = _t(spark, root, "quality_inspections", "goods_receipts", "purchase_orders")
+    return trends.supplier_defect_trend(qi, gr, po)
+
+
+def monthly_open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return trends.monthly_open_backlog(po)
+
+
+def order_receipt_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    po, gr = _t(spark, root, "purchase_orders", "goods_receipts")
+    return receiving.order_receipt_reconciliation(po, gr)
+
+
+def warehouse_receipt_quality(spark: SparkSession, root: str) -> DataFrame:
+    gr, qi = _t(spark, root, "goods_receipts", "quality_inspections")
+    return receiving.warehouse_receipt_quality(gr, qi)
+
+
+def alternative_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return sourcing.alternative_suppliers(_scored(spark, root), po)
+
+
+def contract_lapse_cost(spark: SparkSession, root: str) -> DataFrame:
+    ct, po, sup = _t(spark, root, "contracts", "purchase_orders", "suppliers")
+    return sourcing.contract_lapse_cost(ct, po, sup, AS_OF)
+
+
 # ------------------------------------------------------------ further KPIs
 
 def inspection_failure_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,13 @@ def _run(query_builder, checkpoint: str, name: str) -> None:
 
 # ------------------------------------------------------------ running KPIs
 
+def _keep_current(stats: DataFrame, key: str, out: str, name: str) -> DataFrame:
+    """Run a streamed aggregate over what has arrived and return the latest row per key."""
+    result = KeyedResult(stats.sparkSession, f"{out}/result", [key], stats.schema)
+    _run(stats.writeStream.outputMode("update").foreachBatch(result.write), f"{out}/checkpoint", name)
+    return result.read()
+
+
 def delivery_stats_stream(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -41,13 +48,7 @@ def delivery_stats_stream(
         .groupBy("supplier_id")
         .agg(*delivery_moments())
     )
-    result = KeyedResult(spark, f"{out}/result", ["supplier_id"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        result.write(delivery_stats_from_moments(batch), batch_id)
-
-    _run(moments.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint", "delivery_stats_stream")
-    return result.read()
+    return _keep_current(delivery_stats_from_moments(moments), "supplier_id", out, "delivery_stats_stream")
 
 
 def response_time_stream(
@@ -60,20 +61,8 @@ def response_time_stream(
         .groupBy("supplier_id")
         .agg(F.count(F.lit(1)).alias("n_resolved"), F.avg(F.col("response_time_hours").cast(DECIMAL)).alias("_mean"))
     )
-    result = KeyedResult(spark, f"{out}/result", ["supplier_id"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        result.write(
-            batch.select(
-                "supplier_id",
-                "n_resolved",
-                round_half_even(F.col("_mean").cast("double"), 2).alias("response_time_avg_hours"),
-            ),
-            batch_id,
-        )
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint", "response_time_stream")
-    return result.read()
+    mean = round_half_even(F.col("_mean").cast("double"), 2).alias("response_time_avg_hours")
+    return _keep_current(agg.select("supplier_id", "n_resolved", mean), "supplier_id", out, "response_time_stream")
 
 
 def monthly_order_volume_stream(
@@ -90,16 +79,45 @@ def monthly_order_volume_stream(
         .groupBy(month_start("order_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("po_count"), F.sum(F.col("total_value").cast(DECIMAL)).alias("_value"))
     )
-    result = KeyedResult(spark, f"{out}/result", ["month"])
+    value = F.coalesce(F.col("_value").cast("double"), F.lit(0.0)).alias("total_value")
+    return _keep_current(agg.select("month", "po_count", value), "month", out, "monthly_order_volume_stream").orderBy("month")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        result.write(
-            batch.select("month", "po_count", F.coalesce(F.col("_value").cast("double"), F.lit(0.0)).alias("total_value")),
-            batch_id,
-        )
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/checkpoint", "monthly_order_volume_stream")
-    return result.read().orderBy("month")
+# ------------------------------------------------------------ alerts
+
+def inspection_alerts_stream(
+    spark: SparkSession,
+    source: str,
+    gr: DataFrame,
+    po: DataFrame,
+    out: str,
+    above: float = 10.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One alert per inspection with a defect rate over ``above``, as inspections arrive.
+
+    Spark's streaming deduplication remembers the inspections that alerted.
+    Each batch of alerts looks up its own receipts and orders only; what is
+    not found stays NULL. Returns all alerts so far.
+    """
+    inspections = read_stream(spark, source, "quality_inspections", max_files_per_trigger)
+    alerts = inspections.where(F.col("defect_rate_pct") > above).dropDuplicates(["inspection_id"])
+    alerts = alerts.select("inspection_id", "receipt_id", "inspection_date", "defect_rate_pct")
+    found = T.StructType([*alerts.schema, *(T.StructField(c, T.StringType()) for c in ("po_id", "warehouse_location", "supplier_id"))])
+    log = BatchLog(spark, f"{out}/alerts", found)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        receipts = gr.join(batch.select("receipt_id"), "receipt_id", "left_semi")
+        receipts = receipts.groupBy("receipt_id").agg(F.min(F.struct("po_id", "warehouse_location")).alias("r"))
+        receipts = receipts.select("receipt_id", "r.*").persist()
+        orders = po.join(receipts.select("po_id"), "po_id", "left_semi").groupBy("po_id").agg(F.min("supplier_id").alias("supplier_id"))
+        log.write(batch.join(receipts, "receipt_id", "left").join(orders, "po_id", "left").select(*found.fieldNames()), batch_id)
+        receipts.unpersist()
+        batch.unpersist()
+
+    _run(alerts.writeStream.foreachBatch(append), f"{out}/checkpoint", "inspection_alerts_stream")
+    return log.read().drop("batch_id")
 
 
 # ------------------------------------------------------------ ingest
