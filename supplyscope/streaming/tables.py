@@ -12,6 +12,10 @@ from supplyscope.sources.io import conform
 from supplyscope.sources.schemas import SCHEMAS
 
 
+#: Files that one micro-batch takes unless a caller says otherwise, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 def stream_path(path: str) -> str:
     """A path the file source accepts: a single file is turned into a one-file glob."""
     if re.search(r"[*?\[{]", path) or not path.endswith(".parquet"):
@@ -21,9 +25,7 @@ def stream_path(path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` at ``path`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return conform(reader.parquet(stream_path(path)), table)
 
 
