@@ -39,9 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out 400-byte strings that occur more than once; texts that this empties go."""
-    cut = remove_repeated_passages(docs, length=400, keep=docs.columns)
-    cut = cut.where("n_removed = 0 or kept_text != ''").withColumn("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
+    """Take out passages of over 50 words, and 400-byte strings, that occur more than once; texts that this empties go."""
+    cut = remove_repeated_passages(docs, length=400, keep=docs.columns, words=51)
+    cut = cut.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S")).withColumn("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     return cut.withColumnRenamed("kept_text", "text").select(*docs.columns)
 
 

@@ -9,12 +9,18 @@ Spark then ranks strings around the anchors (equal strings share a
 fingerprint). Anchors whose string is unique retire; where only some of an
 anchor's windows can repeat, the strings grow as the span of windows shrinks,
 from the core up to `length` bytes. The result is exact for every byte.
+
+Passages of a number of words are found in the same way, with the hashes of a
+text's words in place of its bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,34 +29,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyscope.llm.batches import blocks, small_enough, stored, text_bytes
-from supplyscope.llm.fingerprints import BLOCK, SubstringHashes
+from supplyscope.llm.fingerprints import BLOCK, SubstringHashes, word_hashes
 
-#: Windows that one anchor can stand for, and how many of them a string covers in each later round.
-SPAN = 256
+#: How many windows a string covers in each round after the first.
 STEPS = (16, 1)
+_WORD = re.compile(rb"[^ \t-\r]+")
 _NODE = "doc long, text_key long, at long, low int, high int, core long, whole long"
 _PART = "id long, done boolean, low int, high int, core long, whole long"
 
 
+class Unit(NamedTuple):
+    """What passages are sequences of."""
+
+    name: str
+    #: The units of all texts end to end, and the place where each text begins.
+    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    kind: type
+    #: Windows that one anchor can stand for.
+    span: int
+
+
+def _text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(*text_bytes(column))
+
+
+BYTES = Unit("bytes", text_bytes, np.uint8, 256)
+WORDS = Unit("words", _text_words, np.uint64, 32)
+
+
 def _long(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64)
 
 
-def _anchors(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _anchors(data: np.ndarray, places: np.ndarray, length: int, span: int) -> tuple[np.ndarray, ...]:
     """Anchors of one block: place, smallest and largest offset of their windows, two hashes.
 
     `core` is the string that all windows of an anchor share, `whole` the one
     that holds all windows it stands for here.
     """
     hashes = SubstringHashes(data)
-    core = hashes.windows(length - SPAN + 1)
+    core = hashes.windows(length - span + 1)
     windows = len(data) - length + 1
     # The low bits hold the place: the leftmost of equal cores wins.
     order = (core & ~np.uint64(0xFFFFFF)) | np.arange(len(core), dtype=np.uint64)
-    tiles = np.append(order, np.full(-len(order) % SPAN, ~np.uint64(0))).reshape(-1, SPAN)
+    tiles = np.append(order, np.full(-len(order) % span, ~np.uint64(0))).reshape(-1, span)
     before = np.minimum.accumulate(tiles, axis=1).ravel()
     after = np.minimum.accumulate(tiles[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(after[:windows], before[SPAN - 1 : SPAN - 1 + windows])
+    least = np.minimum(after[:windows], before[span - 1 : span - 1 + windows])
     turns = np.zeros(windows + 1, np.int64)
     long_enough = np.diff(places) >= length
     turns[places[:-1][long_enough]] += 1
@@ -65,16 +90,16 @@ def _anchors(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndar
     return at, at - last, at - first, core[at], hashes.of(first, last + length)
 
 
-def _nodes(length: int):
+def _nodes(length: int, unit: Unit):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, places = text_bytes(batch.column("text"))
+            data, places = unit.read(batch.column("text"))
             keys = [np.asarray(batch.column(k)) for k in ("doc", "text_key")]
             for start, stop in blocks(places, BLOCK, length - 1):
                 if stop - start < length:
                     continue
                 inner = np.unique(np.clip(places, start, stop)) - start
-                at, low, high, core, whole = _anchors(data[start:stop], inner, length)
+                at, low, high, core, whole = _anchors(data[start:stop], inner, length, unit.span)
                 text = np.searchsorted(places, at + start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -91,12 +116,12 @@ def _nodes(length: int):
     return scan
 
 
-def _contexts(length: int):
-    """The bytes around each anchor that is still open."""
+def _contexts(length: int, unit: Unit):
+    """The units around each anchor that is still open."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, places = text_bytes(batch.column("text"))
+            data, places = unit.read(batch.column("text"))
             rows = []
             for i, nodes in enumerate(batch.column("nodes").to_pylist()):
                 base = places[i]
@@ -120,7 +145,7 @@ def _contexts(length: int):
     return cut
 
 
-def _parts(length: int, step: int):
+def _parts(length: int, step: int, unit: Unit):
     """Split the open spans of windows into aligned spans of `step` and hash their strings."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +153,7 @@ def _parts(length: int, step: int):
             out = []
             columns = (batch.column(c).to_pylist() for c in ("id", "done", "high", "context", "spans"))
             for key, done, high, context, spans in zip(*columns, strict=True):
-                hashes = SubstringHashes(np.frombuffer(context, np.uint8))
+                hashes = SubstringHashes(np.frombuffer(context, unit.kind))
                 for span in spans:
                     lows = np.arange(span["low"] // step * step, span["high"] + 1, step)
                     low, top = np.maximum(lows, span["low"]), np.minimum(lows + step - 1, span["high"])
@@ -147,8 +172,12 @@ def _parts(length: int, step: int):
     return split
 
 
-def _repeated_windows(nodes: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """Byte ranges (doc, text_key, start, stop) of all windows that occur elsewhere."""
+def _repeated_windows(documents: DataFrame, length: int, unit: Unit) -> DataFrame:
+    """Ranges of units (doc, text_key, start, stop) of all windows that occur elsewhere."""
+    nodes = stored(documents.select("doc", "text_key", "text").mapInArrow(_nodes(length, unit), _NODE), f"anchors-{unit.name}")
+    # Stored, so that Spark can split a frequent core in the join.
+    repeated = stored(nodes.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
+    nodes = stored(nodes.join(repeated, "core", "left_semi"), "repeated-anchors")
     span = ["core", "whole", "low", "high"]
     place = F.struct("doc", "text_key", "at")
     classes = stored(nodes.groupBy(*span).agg(F.count("*").alias("copies"), F.min(place).alias("place")), "classes")
@@ -162,14 +191,14 @@ def _repeated_windows(nodes: DataFrame, documents: DataFrame, length: int) -> Da
     by_text = stored(open_nodes.groupBy("doc", "text_key").agg(F.collect_list(F.struct("at", "low", "high", "done")).alias("nodes")), "open")
     contexts = documents.join(small_enough(by_text), ["doc", "text_key"])
     contexts = contexts.select("doc", "text_key", "text", "nodes").mapInArrow(
-        _contexts(length), "doc long, text_key long, at long, low int, high int, done boolean, context binary"
+        _contexts(length, unit), "doc long, text_key long, at long, low int, high int, done boolean, context binary"
     )
     contexts = stored(contexts.withColumn("id", F.monotonically_increasing_id()), "contexts")
     spans = contexts.select("id", F.array(F.struct("low", "high")).alias("spans"))
     found = []
     for step in STEPS:
         source = contexts.select("id", "done", "high", "context").join(spans, "id")
-        parts = stored(source.mapInArrow(_parts(length, step), _PART), "parts")
+        parts = stored(source.mapInArrow(_parts(length, step, unit), _PART), "parts")
         whole = parts.groupBy(*span).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.max("done").alias("done"))
         whole = stored(whole, "wholes")
         hits = whole.where("copies > 1").select(*span)
@@ -195,6 +224,12 @@ def _union(ranges: list[dict]) -> np.ndarray:
     return np.stack([pairs[new, 0], reach[np.append(new[1:], True)]], 1)
 
 
+def _in_bytes(text: bytes, ranges: list[dict]) -> list[dict]:
+    """Ranges of words as ranges of bytes, with the white space that follows."""
+    begins = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+    return [{"start": begins[r["start"]], "stop": begins[r["stop"]]} for r in ranges]
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, places = text_bytes(batch.column("text"))
@@ -202,6 +237,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, ranges in enumerate(batch.column("ranges").to_pylist()):
             text = data[places[i] : places[i + 1]].tobytes()
             size.append(len(text))
+            whole = [r for r in ranges or () if r["unit"] == WORDS.name]
+            if whole:
+                ranges = [r for r in ranges if r["unit"] != WORDS.name] + _in_bytes(text, whole)
             cuts = _union(ranges) if ranges else np.zeros((0, 2), np.int64)
             edges = [0, *cuts.ravel().tolist(), len(text)]
             rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if len(cuts) else text
@@ -221,7 +259,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *out.values()], names=[*rest, *out])
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 400, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 400, keep: Sequence[str] = ("doc_id",), words: int | None = None) -> DataFrame:
     """Take out every byte that lies in a `length`-byte string occurring anywhere else.
 
     `documents` has columns doc_id and text; of the others those in `keep` are
@@ -230,20 +268,22 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400, keep: Sequ
     also n_bytes, n_removed, n_spans (runs of removed bytes), kept_sha256 (of
     the bytes left) and kept_text. Null texts count as empty; a repeated row is
     a text of its own. `length` must exceed 256.
+
+    With `words`, which must exceed 32, sequences of that many words that occur
+    anywhere else go as well, however few bytes they have. Words are what white
+    space parts; how much of it stands between them makes no difference.
     """
-    if length <= SPAN:
-        raise ValueError(f"length must exceed {SPAN}")
+    sizes = [(BYTES, length)] + ([(WORDS, words)] if words is not None else [])
+    for unit, size in sizes:
+        if size <= unit.span:
+            raise ValueError(f"a passage must have over {unit.span} {unit.name}")
     results = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     keep = [c for c in keep if c not in [*results.names, "text"]]
     text = F.coalesce("text", F.lit(""))
     keyed = documents.select(
         F.struct(*keep).alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("doc"), F.xxhash64(text).alias("text_key")
     )
-    nodes = stored(keyed.select("doc", "text_key", "text").mapInArrow(_nodes(length), _NODE), "anchors")
-    # Stored, so that Spark can split a frequent core in the join.
-    repeated = stored(nodes.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
-    nodes = stored(nodes.join(repeated, "core", "left_semi"), "repeated-anchors")
-    ranges = _repeated_windows(nodes, keyed, length)
-    ranges = ranges.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    found = [_repeated_windows(keyed, size, unit).withColumn("unit", F.lit(unit.name)) for unit, size in sizes]
+    ranges = reduce(DataFrame.unionByName, found).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "stop", "unit")).alias("ranges"))
     cut = keyed.join(ranges, ["doc", "text_key"], "left").select("row", "text", "ranges")
     return cut.mapInArrow(_remove, StructType([cut.schema["row"], *results])).select("row.*", *results.names)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplyscope.llm import (
     decontamination,
     fertility,
@@ -70,6 +71,18 @@ def test_repeated_passages(documents, texts):
     same(substring_dedup.remove_repeated_passages(documents).drop("kept_text").collect(), expected)
 
 
+def test_repeated_passages_of_short_words(spark):
+    rng = random.Random(5)
+    passage = " ".join(rng.choice("abcdefgh") + rng.choice("aeiou") for _ in range(51))
+    short = " ".join(prose(8, 50).split())
+    rows = [(1, f"{prose(11, 70)} {passage} {prose(12, 30)}"), (2, f"{prose(13, 5)}\n{passage.replace(' ', '  ')}\n{prose(14, 90)}"), (3, passage)]
+    rows += [(4, f"{prose(15, 60)} x {short} y"), (5, f"z {short} {prose(16, 60)}"), (6, " "), (7, None)]
+    documents = spark.createDataFrame([(k, t, len(t or "")) for k, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, documents, "").collect()}
+    assert len(passage) < 256
+    assert found == {1: f"{prose(11, 70)} {prose(12, 30)}", 2: f"{prose(13, 5)}\n{prose(14, 90)}", 4: rows[3][1], 5: rows[4][1], 6: " ", 7: ""}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_similar_groups(documents, texts, width, percent):
     sets = []
