@@ -99,10 +99,23 @@ def _measure(model):
     return scan
 
 
-def _bands(measures: DataFrame, by: list[str], spread: float) -> DataFrame:
+def _with_neighbours(sound: DataFrame) -> DataFrame:
+    """Lend texts to length classes with too few of their own, from the nearest lengths that make up enough."""
+    counts = {row.length_class: row["count"] for row in sound.groupBy("length_class").count().collect()}
+    loans = []
+    for to in counts:
+        reach = 0
+        while sum(n for k, n in counts.items() if abs(k - to) <= reach) < min(LEAST_TEXTS, sum(counts.values())):
+            reach += 1
+        loans += [(k, to) for k in counts if abs(k - to) <= reach]
+    lent = sound.sparkSession.createDataFrame(loans, "length_class long, to long")
+    return sound.join(F.broadcast(lent), "length_class").drop("length_class").withColumnRenamed("to", "length_class")
+
+
+def _bands(measures: DataFrame, by: list[str], spread: float, least: int = 1) -> DataFrame:
     """The usual range of each measure, from its quartiles."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in _BANDS]
-    found = measures.groupBy(*by).agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
+    found = measures.groupBy(*by).agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= least)
 
     def band(name: str) -> Column:
         share, value = _BANDS[name]
@@ -122,7 +135,8 @@ def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) ->
     of five. It fails the vocabulary's rules when two of these lie over `spread`
     quartile ranges outside the quartiles of texts with the same lang (null is
     one of its own) and a similar number of tokens: characters per token, the
-    share of byte tokens and the entropy of tokens. One alone is no ground, as
+    share of byte tokens and the entropy of tokens. Where few texts have a
+    similar number, the nearest lengths count too, so every text is judged. One alone is no ground, as
     a sound text may hold many numbers or names. Null texts have no words and
     fail.
     """
@@ -132,8 +146,8 @@ def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) ->
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measures = measures.withColumn("base_failed", failed).withColumn("lang", F.coalesce("lang", F.lit("")))
     measures = measures.withColumn("length_class", F.floor(F.log2(F.col("n_tokens") + 1)))
-    sound = measures.where("not base_failed")
-    own = _bands(sound, ["lang", "length_class"], spread)
+    sound = _with_neighbours(measures.where("not base_failed"))
+    own = _bands(sound, ["lang", "length_class"], spread, LEAST_TEXTS)
     every = _bands(sound, ["length_class"], spread).withColumnRenamed("band", "any_band")
     bands = {name: F.coalesce("band", "any_band")[name] for name in _BANDS}
     outside = [F.coalesce(~F.col(name).between(band["low"], band["high"]), F.lit(False)).cast("int") for name, band in bands.items()]

@@ -1,5 +1,6 @@
 """The text operators against plain versions of what they compute, on small invented texts."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -213,3 +214,11 @@ def test_fertility_rules(spark, documents):
     assert all(found[k].kept for k in range(120)) and not found[500].kept and found[500].n_symbols == 165
     odd = fertility.fertility_rules(documents, fertility.read_model("piece_bpe_32k.model")).collect()
     assert len(odd) == 18 and all(r.base_failed == (r.n_words < 10 or 5 * r.n_repeat_words > r.n_words) for r in odd)
+
+
+def test_fertility_judges_rare_lengths(spark):
+    # The long text is made up: random bytes in base64, as left over from an attachment.
+    blob = base64.b64encode(random.Random(3).randbytes(30000)).decode()
+    rows = [(k, prose(k, 60), "en") for k in range(120)] + [(500, "\n".join(blob[k : k + 76] for k in range(0, len(blob), 76)), "en")]
+    found = fertility.fertility_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fertility.read_model("piece_bpe_32k.model"))
+    assert [(r.doc_id, r.base_failed) for r in found.where("not kept").collect()] == [(500, False)]
