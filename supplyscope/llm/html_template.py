@@ -6,7 +6,8 @@ occurrence vectors and form a class. Classes of several tokens on several pages
 come from the template, not from chance. An element whose enclosing elements
 all belong to such classes too is nested in the template, and the text between
 template tokens fills its slots. The slot with most text of its own holds the
-host's articles.
+host's articles. Text is part of the template only when most of the host's
+different pages have it, so an article that stands on several pages stays.
 
 Occurrence vectors are compared by a hash that Spark sums up page by page, so a
 host may hold any number of pages.
@@ -52,6 +53,8 @@ _APART_NAMES = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe widget widgets".split()
 )
+#: Text on fewer different pages of a host is never taken for its template's.
+LEAST_PAGES = 3
 
 
 class Run(NamedTuple):
@@ -107,53 +110,57 @@ def _token(*parts: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct tokens with their number of occurrences.
+    """Each page's distinct tokens with their number of occurrences, and a hash of its text.
 
-    An element has a null text size; a text has its path's token as parent.
+    An element has a null text size; a text has its path's token as parent. The
+    page itself is an element without path.
     """
     for batch in batches:
-        rows = []
-        for k, page in enumerate(texts(batch.column("html"))):
+        content, places, rows = [], [0], []
+        for page in texts(batch.column("html")):
             counts: Counter[tuple[str, str, int]] = Counter()
+            found = []
             for run in read_runs(page):
                 if run.apart:
                     continue
                 text = " ".join(run.text.split())
+                found.append(text)
                 counts[(run.path, text, len(text))] += bool(text)
                 path = run.path
                 while path:
                     counts[(path, "", 0)] += 1
                     path = path.rpartition("/")[0]
-            rows += [(k, path, _token(path, text), size, n) for (path, text, size), n in counts.items() if n]
-        page, path, token, size, n = zip(*rows, strict=True) if rows else ((),) * 5
-        which = pa.array(page, pa.int64())
+            counts[("", "", 0)] = 1
+            content.append(_token(" ".join(filter(None, found))))
+            rows += [(path, _token(path, text), size, n) for (path, text, size), n in counts.items() if n]
+            places.append(len(rows))
+        columns = zip(*rows, strict=True) if rows else ((),) * 4
+        kinds = {"path": pa.string(), "token": pa.int64(), "size": pa.int64(), "n": pa.int64()}
+        tokens = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("host").take(which),
-                batch.column("page").take(which),
-                pa.array(path, pa.string()),
-                pa.array(token, pa.int64()),
-                pa.array(size, pa.int64()),
-                pa.array(n, pa.int64()),
-            ],
-            names=["host", "page", "path", "token", "size", "n"],
+            [batch.column("host"), pa.array(content, pa.int64()), pa.ListArray.from_arrays(pa.array(places, pa.int32()), tokens)],
+            names=["host", "page", "tokens"],
         )
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """For each host the template's slot for articles and its fixed texts: host, slot, fixed.
 
-    `pages` has columns host, page (a key of the page) and html. Hosts whose
-    pages share no template are left out.
+    `pages` has columns host and html. Pages with equal text count once. Hosts
+    whose pages share no template are left out.
     """
-    tokens = pages.mapInArrow(_tokens, "host string, page long, path string, token long, size long, n long")
+    different = pages.mapInArrow(_tokens, "host string, page long, tokens array<struct<path: string, token: long, size: long, n: long>>")
+    tokens = different.dropDuplicates(["host", "page"]).select("host", "page", F.inline("tokens"))
     vectors = tokens.groupBy("host", "path", "token", "size").agg(
         F.count("*").alias("pages"), F.sum("n").alias("uses"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")
     )
     vectors = stored(vectors, "occurrence-vectors")
     alike = vectors.where("pages > 1").groupBy("host", "pages", "vector").agg(F.count("*").alias("members")).where("members > 1")
-    template = stored(vectors.join(alike.drop("members"), ["host", "pages", "vector"], "left_semi"), "template-tokens")
-    elements = template.where("size = 0").select("host", "path", "pages")
+    of_host = vectors.where("path = '' and size = 0").select("host", F.col("pages").alias("host_pages"))
+    template = vectors.join(alike.drop("members"), ["host", "pages", "vector"], "left_semi").join(of_host, "host")
+    common = (F.col("pages") >= LEAST_PAGES) & (2 * F.col("pages") > F.col("host_pages"))
+    template = stored(template.where((F.col("size") == 0) | common), "template-tokens")
+    elements = template.where("size = 0 and path != ''").select("host", "path", "pages")
     above = elements.select("host", F.col("path").alias("parent"), F.col("pages").alias("parent_pages"))
     # An element is nested when the one around it is in the template, on at least its pages.
     nested = elements.withColumn("parent", F.regexp_replace("path", "/[^/]*$", "")).join(above, ["host", "parent"], "left")
@@ -162,7 +169,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     filled = own.groupBy("host", "path").agg(F.sum(F.col("size") * F.col("uses")).alias("filled"))
     slots = filled.join(nested, ["host", "path"]).groupBy("host").agg(F.max_by("path", F.struct("filled", "path")).alias("slot"))
     fixed = template.where("size > 0").groupBy("host").agg(F.collect_set("token").alias("fixed"))
-    return slots.join(fixed, "host", "left")
+    return slots.join(fixed, "host", "full")
 
 
 def main_text(page: str, slot: str | None = None, fixed: frozenset[int] = frozenset()) -> str:
@@ -203,7 +210,7 @@ def extract_articles(pages: DataFrame, parts: int = 32) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
-    templates = stored(deduce_templates(pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")), "templates")
+    templates = stored(deduce_templates(pages.select("host", "html")), "templates")
     spread = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     dealt = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(parts)).cast("int"))
     return (
