@@ -175,16 +175,18 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str, slot: str | None = None, fixed: frozenset[int] = frozenset()) -> str:
     """The article of a page as one line of text.
 
-    That is what stands in its article or main element; without one, what
-    fills the host's slot and is not fixed text; without that, all text that
-    no element sets apart.
+    The host's fixed texts are left out everywhere. Of the rest that is what
+    stands in its article or main element; without one, what fills the host's
+    slot; without that, all text that no element sets apart.
     """
     runs = [r for r in read_runs(page) if not r.apart]
+    if fixed:
+        # A space stays, as the text could part two others.
+        runs = [r._replace(text=" ") if _token(r.path, " ".join(r.text.split())) in fixed else r for r in runs]
     found = [r for r in runs if r.main]
     if not any(r.text.strip() for r in found):
-        own = [r for r in runs if _token(r.path, " ".join(r.text.split())) not in fixed]
-        inside = [r for r in own if slot and f"{r.path}/".startswith(f"{slot}/")]
-        found = inside if any(r.text.strip() for r in inside) else own
+        inside = [r for r in runs if slot and f"{r.path}/".startswith(f"{slot}/")]
+        found = inside if any(r.text.strip() for r in inside) else runs
     return " ".join("".join(r.text for r in found).split())
 
 

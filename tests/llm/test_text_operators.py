@@ -187,12 +187,14 @@ def test_main_text_of_pages(spark):
 
 def test_template_text_is_on_most_pages(spark):
     story = "<html><body><div class=top>Daily News</div><div class=story><h1>Title {0}</h1><p>{1}</p></div></body></html>"
+    inside = "<html><body><main><div class=box>Read our paper every day</div><p>{1}</p></main></body></html>"
     rows = [(k, f"http://c.example/{k}", story.format(max(k, 2), prose(max(k, 2), 20))) for k in range(7)]
     # The same article with one more line, as for printing.
     rows.append((7, "http://c.example/print", story.format(2, f"{prose(2, 20)}</p><p>Printed page")))
+    rows += [(10 + k, f"http://d.example/{k}", inside.format(k, prose(k, 20))) for k in range(4)]
     found = {r.page_id: r.text for r in html_template.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     expected = {k: f"Title {max(k, 2)} {prose(max(k, 2), 20)}" for k in range(7)} | {7: f"Title 2 {prose(2, 20)} Printed page"}
-    assert found == expected
+    assert found == expected | {10 + k: prose(k, 20) for k in range(4)}
 
 
 def test_severity_grows_with_insults(spark):
