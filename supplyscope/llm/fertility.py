@@ -154,7 +154,7 @@ def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) ->
     usual = sum(outside[1:], outside[0]) < 2
     return (
         measures.join(own, ["lang", "length_class"], "left")
-        .join(every, "length_class", "left")
+        .join(F.broadcast(every), "length_class", "left")
         .select("doc_id", *list(_COLUMNS)[:5], "base_failed", (~F.col("base_failed") & usual).alias("kept"), *list(_COLUMNS)[5:])
     )
 
