@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyscope.llm import (
     decontamination,
     fertility,
+    filter_audit,
     html_template,
     language,
     ngram_join,
@@ -79,3 +80,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, and how much of each fits 1024 tokens."""
     return token_counts.token_counts(_table(spark, root, "documents"), tokenizer_json("byte_bpe_50k.json"), limit=1024)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes in each language, in every order they could run."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
