@@ -25,6 +25,8 @@ from supplyscope.llm.batches import stored
 
 #: Rows in a page of the tree, in a packed slab, and anchors searched together.
 PAGE, SLAB, BLOCK = 256, 8192, 256
+#: Blocks whose best rows a task keeps from slab to slab.
+HELD = 64
 #: Integers up to this size are exact as doubles.
 _EXACT = 2.0**53
 
@@ -169,20 +171,20 @@ class _BlockSearch:
 
 
 def _search(k: int, window: tuple[int, int] | None):
-    """Search pairs of a block and a slab; a block that comes again at once keeps what it has found."""
+    """Search pairs of a block and a slab; what a block has found in one slab is its bound in the next."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, search = None, None
+        held: dict[int, _BlockSearch] = {}
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
                 row = {name: value.as_buffer() if pa.types.is_binary(value.type) else value.as_py() for name, value in row.items()}
-                if row["block"] != current:
-                    if search:
-                        yield search.results()
-                    current, search = row["block"], _BlockSearch(row, k, window)
+                search = held.pop(row["block"], None) or _BlockSearch(row, k, window)
+                held[row["block"]] = search
                 search.visit(row)
-        if search:
+                if len(held) > HELD:
+                    yield held.pop(next(iter(held))).results()
+        for search in held.values():
             yield search.results()
 
     return scan
