@@ -29,7 +29,7 @@ FILTERS = "ABCDE"
 _COPY = 1 << FILTERS.index("E")
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 #: Texts that begin alike form one trie, up to this many bytes; beyond, the prefix gets longer.
-TRIE_BYTES = 64 << 20
+TRIE_BYTES = 8 << 20
 _FIRST_PREFIX, _DEEPER = 32, 8
 #: Stands for a null id, behind all others.
 _NO_ID = 1 << 63
