@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.models import classification, forecast, regression
-from supplyscope.models.features import RECEIPT_FEATURES, category_levels, lead_time_feature_table, receipt_features
+from supplyscope.models.features import (
+    RECEIPT_FEATURES,
+    category_levels,
+    lead_time_feature_table,
+    receipt_features,
+    supplier_encoding,
+)
 from supplyscope.models.isolation_forest import Forest, fit_isolation_forest, score_rows
+from supplyscope.models.lead_time_model import save_lead_time_model
 from supplyscope.models.splits import split_by_key, split_stratified
 from supplyscope.functions import round_half_even
 from supplyscope.operators import leadtime, portfolio, risk
@@ -40,6 +47,7 @@ class LeadTimeRun:
     forest_predictions: DataFrame
     importances: DataFrame
     features: DataFrame
+    model_path: str
 
 
 def lead_time_model_training(
@@ -55,14 +63,16 @@ def lead_time_model_training(
     """Fit least squares and a random forest of actual lead time; report held-out error."""
     po = tables["purchase_orders"]
     cats = category_levels(completed(po))
-    feats = _materialise(spark, split_by_key(lead_time_feature_table(po, cats), "po_id", test_fraction, seed), f"{out}/features")
-    feats = feats.persist()
+    suppliers = _materialise(spark, supplier_encoding(po), f"{out}/suppliers")
+    table = lead_time_feature_table(po, cats, suppliers)
+    feats = _materialise(spark, split_by_key(table, "po_id", test_fraction, seed), f"{out}/features")
     train, test = feats.where(~F.col("is_test")), feats.where(F.col("is_test"))
 
     linear = regression.fit(regression.linear_estimator(), train)
     linear.write().overwrite().save(f"{out}/models/linear")
     forest = regression.fit(regression.forest_estimator(trees, depth, min_leaf, seed), train)
-    forest.write().overwrite().save(f"{out}/models/forest")
+    model_path = f"{out}/models/lead_time"
+    save_lead_time_model(forest, train, suppliers, cats, model_path)
 
     lin_pred = _materialise(spark, regression.predict(linear, test), f"{out}/predictions/linear")
     rf_pred = _materialise(spark, regression.predict(forest, test), f"{out}/predictions/forest")
@@ -93,8 +103,7 @@ def lead_time_model_training(
         )
     )
     metrics = _materialise(spark, metrics, f"{out}/metrics")
-    feats.unpersist()
-    return LeadTimeRun(metrics, lin_pred, rf_pred, importances, spark.read.parquet(f"{out}/features"))
+    return LeadTimeRun(metrics, lin_pred, rf_pred, importances, feats, model_path)
 
 
 # ------------------------------------------------------------------ risk
@@ -172,15 +181,61 @@ def lead_time_forecast(
 ) -> ForecastRun:
     """ARIMA(2,1,2) forecasts for the k suppliers with most completed orders.
 
-    A candidate with too few observed months is dropped, not replaced.
+    A candidate with too few observed months, or whose fit fails, is dropped,
+    not replaced, and reported among the failures with the reason.
     """
-    top = portfolio.top_volume_suppliers(po, k).select("supplier_id")
+    top = _materialise(spark, portfolio.top_volume_suppliers(po, k).select("supplier_id"), f"{out}/candidates")
     observed = leadtime.monthly_observed(po).join(F.broadcast(top), "supplier_id", "left_semi")
     series = leadtime.monthly_series_filled(po, min_months, observed=observed)
     fits = _materialise(spark, forecast.forecast_series(series, steps), f"{out}/fits")
     published = _materialise(spark, forecast.published_forecasts(fits), f"{out}/forecasts").orderBy("supplier_id", "month")
-    failures = fits.where(~F.col("fit_ok")).select("supplier_id", "message")
-    return ForecastRun(published, failures)
+    reason = F.coalesce("message", F.lit(f"fewer than {min_months} months with completed orders"))
+    failures = top.join(fits.where("fit_ok"), "supplier_id", "left_anti").join(fits.where("not fit_ok"), "supplier_id", "left")
+    return ForecastRun(published, _materialise(spark, failures.select("supplier_id", reason.alias("reason")), f"{out}/failures"))
+
+
+def lead_time_forecast_backtest(spark: SparkSession, po: DataFrame, out: str, held_out: int = 3, min_months: int = 12) -> DataFrame:
+    """Forecast each supplier's last months from the ones before, and compare with what happened.
+
+    Held out are the ``held_out`` calendar months that end with a supplier's
+    last month with completed orders. The model sees only earlier months; it
+    forecasts from the last of these on through the held-out ones, however many
+    months lie between. ``naive_mae`` is the error of expecting the last known
+    month to repeat. One row per supplier, also where no forecast was possible.
+    """
+    observed = _materialise(spark, leadtime.monthly_observed(po).where("supplier_id is not null"), f"{out}/observed")
+    last = observed.groupBy("supplier_id").agg(F.max("month").alias("last"))
+    months = observed.join(last, "supplier_id").withColumn("known", F.col("month") <= F.add_months("last", -held_out))
+    spans = months.groupBy("supplier_id").agg(
+        F.max("last").alias("last"),
+        F.count_if("known").alias("n_train_months"),
+        F.count_if(~F.col("known")).alias("n_test_months"),
+        F.max_by("lead_time", F.when(F.col("known"), F.col("month"))).alias("latest"),
+        F.max(F.when(F.col("known"), F.col("month"))).alias("train_end"),
+    )
+    series = leadtime.monthly_series_filled(po, min_months, observed=months.where("known").select("supplier_id", "month", "lead_time"))
+    ahead = F.months_between("last", "train_end").cast("int")
+    series = series.join(spans.select("supplier_id", ahead.alias("ahead")), "supplier_id")
+    fits = _materialise(spark, forecast.forecast_series(series, F.col("ahead")), f"{out}/fits")
+
+    tested = months.where("not known").join(fits.where("fit_ok"), ["supplier_id", "month"], "left")
+    tested = tested.join(spans.select("supplier_id", "latest"), "supplier_id")
+    within = F.col("lead_time").between(F.col("lower_95"), F.col("upper_95"))
+    errors = tested.groupBy("supplier_id").agg(
+        F.avg(F.abs(F.col("lead_time") - F.col("predicted_lead_time_days"))).alias("mae"),
+        F.count_if(within).alias("n_in_bounds"),
+        F.avg(F.abs(F.col("lead_time") - F.col("latest"))).alias("naive_mae"),
+    )
+    outcome = F.when(F.col("n_train_months") < min_months, "too_short").when(F.col("mae").isNull(), "fit_failed").otherwise("forecast")
+    return spans.join(errors, "supplier_id").select(
+        "supplier_id",
+        "n_train_months",
+        "n_test_months",
+        outcome.alias("outcome"),
+        "mae",
+        F.when(F.col("mae").isNotNull(), F.col("n_in_bounds")).alias("n_in_bounds"),
+        "naive_mae",
+    )
 
 
 # ------------------------------------------------------------------ anomalies

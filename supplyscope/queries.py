@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from supplyscope.models import classification, features
 from supplyscope.operators import engagement, leadtime, portfolio, quality, receiving, risk, sourcing, trends, validation
+from supplyscope.operators.scope import Scope
 from supplyscope.operators.scope import orders_in_scope as _orders_in_scope
-from supplyscope.plans import data_jobs, model_jobs
+from supplyscope.plans import data_jobs, model_jobs, publishing, scoring_jobs
 from supplyscope.sources import io
 from supplyscope.sources.schemas import TABLES
 from supplyscope.streaming import jobs as streaming_jobs
@@ -35,20 +36,20 @@ AS_OF = _dt.date(2026, 4, 9)
 _RUNS: dict[tuple[str, str, str, int], object] = {}
 
 
-def _input_state(spark: SparkSession, root: str) -> int:
-    """A number that changes when a file of the input tables is replaced, added or removed."""
-    files = spark.read.format("binaryFile").load([io.table_path(root, t) for t in TABLES])
+def _input_state(spark: SparkSession, root: str, tables: tuple[str, ...]) -> int:
+    """A number that changes when a file of these tables is replaced, added or removed."""
+    files = spark.read.format("binaryFile").load([io.table_path(root, t) for t in tables])
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
-def _once(spark: SparkSession, job: str, root: str, build):
-    """The run of ``job`` over the present files of ``root`` in this application, fitted once.
+def _once(spark: SparkSession, job: str, root: str, tables: tuple[str, ...], build):
+    """The run of ``job`` over the present files of ``tables`` in this application, fitted once.
 
-    ``build`` takes the folder for the run's outputs, a new one each time.
+    ``build`` takes these tables, by name, and the folder for the run's outputs, a new one each time.
     """
-    key = (spark.sparkContext.applicationId, job, root.rstrip("/"), _input_state(spark, root))
+    key = (spark.sparkContext.applicationId, job, root.rstrip("/"), _input_state(spark, root, tables))
     if key not in _RUNS:
-        _RUNS[key] = build(_new_dir(spark, job))
+        _RUNS[key] = build(io.read_tables(spark, root, tables), _new_dir(spark, job))
     return _RUNS[key]
 
 
@@ -119,6 +120,18 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     return data_jobs.quarantine_invalid_rows(spark, _all(spark, root), _run_dir(spark, "quarantine", root))
 
 
+def daily_supplier_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.daily_supplier_refresh(spark, _all(spark, root), _run_dir(spark, "daily_refresh", root), AS_OF)
+
+
+def executive_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The executive dashboard for electronics ordered in 2025, by way of CSV files."""
+    out = _run_dir(spark, "executive_report", root)
+    tables = io.read_tables(spark, root, ("suppliers", "purchase_orders", "quality_inspections", "contracts"))
+    io.export_tables_csv(spark, tables, f"{out}/tables")
+    return publishing.executive_report_csv(spark, f"{out}/tables", f"{out}/report", Scope("2025-01-01", "2025-12-31", "Electronics"), AS_OF)
+
+
 # ------------------------------------------------------------ orders and portfolio
 
 def orders_in_scope(spark: SparkSession, root: str) -> DataFrame:
@@ -362,10 +375,7 @@ def monthly_series_filled(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ models
 
 def _risk_run(spark: SparkSession, root: str) -> model_jobs.RiskRun:
-    return _once(
-        spark, "risk", root,
-        lambda out: model_jobs.supplier_risk_scoring(spark, _all(spark, root), out),
-    )
+    return _once(spark, "risk", root, TABLES, lambda tables, out: model_jobs.supplier_risk_scoring(spark, tables, out))
 
 
 def supplier_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -399,10 +409,7 @@ def lead_time_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lead_time_run(spark: SparkSession, root: str) -> model_jobs.LeadTimeRun:
-    return _once(
-        spark, "lead_time", root,
-        lambda out: model_jobs.lead_time_model_training(spark, _all(spark, root), out),
-    )
+    return _once(spark, "lead_time", root, ("purchase_orders",), lambda tables, out: model_jobs.lead_time_model_training(spark, tables, out))
 
 
 def lead_time_model_training(spark: SparkSession, root: str) -> DataFrame:
@@ -422,14 +429,30 @@ def lead_time_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forecast_run(spark: SparkSession, root: str) -> model_jobs.ForecastRun:
-    (po,) = _t(spark, root, "purchase_orders")
-    return _once(spark, "forecast", root, lambda out: model_jobs.lead_time_forecast(spark, po, out))
+    return _once(
+        spark, "forecast", root, ("purchase_orders",), lambda tables, out: model_jobs.lead_time_forecast(spark, tables["purchase_orders"], out)
+    )
 
 
 def lead_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _forecast_run(spark, root).forecasts
 
 
+def lead_time_forecast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the suppliers chosen for a forecast got none, and why."""
+    return _forecast_run(spark, root).failures
+
+
+def lead_time_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return model_jobs.lead_time_forecast_backtest(spark, po, _new_dir(spark, "backtest"))
+
+
+def open_order_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return scoring_jobs.open_order_delivery_forecast(spark, po, _lead_time_run(spark, root).model_path, AS_OF)
+
+
 def forecast_with_history(spark: SparkSession, root: str) -> DataFrame:
     po, sup = _t(spark, root, "purchase_orders", "suppliers")
     return leadtime.forecast_with_history(po, sup, _forecast_run(spark, root).forecasts, _ordered_suppliers(po))
@@ -441,16 +464,20 @@ def receipt_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return _once(
-        spark, "anomaly", root,
-        lambda out: model_jobs.receipt_anomaly_detection(spark, _all(spark, root), out),
-    )
+    tables = ("suppliers", "purchase_orders", "goods_receipts", "quality_inspections")
+    return _once(spark, "anomaly", root, tables, lambda read, out: model_jobs.receipt_anomaly_detection(spark, read, out))
 
 
 def receipt_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
     return _anomalies(spark, root)
 
 
+def new_receipt_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts of 2026 judged by what was usual before."""
+    gr, qi, po, sup = _t(spark, root, "goods_receipts", "quality_inspections", "purchase_orders", "suppliers")
+    return scoring_jobs.new_receipt_screening(spark, gr, qi, po, sup, _new_dir(spark, "screening"), _dt.date(2026, 1, 1))
+
+
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
     return model_jobs.anomaly_summary(_anomalies(spark, root))
 
