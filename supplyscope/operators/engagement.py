@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions import as_date, date_lit, days_between, exact_mean, pct, round_half_even
 from supplyscope.operators.common import supplier_names, top_k, with_share
-from supplyscope.operators.scope import date_window
+from supplyscope.operators.scope import closed_status, date_window, lead_time
 
 AS_OF = _dt.date(2026, 4, 9)
 
@@ -222,3 +222,52 @@ def supplier_defect_limit_compliance(qi: DataFrame, gr: DataFrame, po: DataFrame
         )
         .orderBy("supplier_id")
     )
+
+
+def late_delivery_messages(comm: DataFrame, po: DataFrame) -> DataFrame:
+    """Each message with its supplier's latest late delivery up to that day, if any.
+
+    Of several late deliveries on one day the one with the longest delay
+    counts, then the smaller po_id. Both sides are first reduced to one row per
+    supplier and day, so even a supplier with a third of all orders and
+    messages is a few years of days when they are put in order.
+    """
+    late = po.where(F.col("actual_delivery") > F.col("expected_delivery"))
+    delay = days_between("actual_delivery", "expected_delivery")
+    worst = F.min_by(F.struct("po_id", "actual_delivery", delay.alias("delay_days")), F.struct(-delay, "po_id"))
+    deliveries = late.groupBy("supplier_id", F.col("actual_delivery").alias("day")).agg(worst.alias("delivery"))
+
+    messages = comm.select("comm_id", "supplier_id", "comm_date").distinct()
+    days = messages.where("comm_date is not null").select("supplier_id", F.col("comm_date").alias("day"), F.lit(True).alias("asked")).distinct()
+    # Rows of one day are peers, so a delivery counts for the messages of its day.
+    so_far = Window.partitionBy("supplier_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = deliveries.unionByName(days, allowMissingColumns=True)
+    linked = timeline.withColumn("delivery", F.last("delivery", ignorenulls=True).over(so_far)).where("asked")
+    linked = linked.select("supplier_id", F.col("day").alias("comm_date"), "delivery.*")
+    return messages.join(linked, ["supplier_id", "comm_date"], "left").select(
+        "comm_id", "supplier_id", "comm_date", "po_id", "actual_delivery", "delay_days", days_between("comm_date", "actual_delivery").alias("days_since")
+    )
+
+
+def contract_delay_penalties(po: DataFrame, ct: DataFrame) -> DataFrame:
+    """What suppliers owe for orders delivered later than the contract in force allows.
+
+    A clause sets a rate if it names a percentage and then a day or week of
+    delay. An order covered by several such contracts pays the highest
+    penalty, which is not capped.
+    """
+    clause = F.lower("penalty_clause")
+    parts = r"(?s)(\d+(?:\.\d+)?)%.*?per (day|week) of delay"
+    daily = F.regexp_extract(clause, parts, 1).try_cast("double") / F.when(F.regexp_extract(clause, parts, 2) == "week", 7.0).otherwise(1.0)
+    terms = ct.where("sla_lead_time_days is not null").select(
+        "supplier_id", "contract_id", "start_date", "end_date", "sla_lead_time_days", daily.alias("_daily")
+    )
+    terms = terms.where("_daily is not null").distinct()
+    done = po.where(closed_status() & F.col("order_date").isNotNull() & F.col("actual_delivery").isNotNull())
+    done = done.select("po_id", "supplier_id", "order_date", "quantity", "unit_price", lead_time().alias("_lead")).distinct()
+    covered = done.join(terms, "supplier_id").where("order_date between start_date and end_date and _lead > sla_lead_time_days")
+    over = F.col("_lead") - F.col("sla_lead_time_days")
+    claims = covered.withColumns({"days_over": over, "penalty_pct": over * F.col("_daily")}).where("penalty_pct > 0")
+    claim = F.struct("contract_id", "days_over", "penalty_pct", "supplier_id", (F.col("penalty_pct") / 100 * F.col("quantity") * F.col("unit_price")).alias("penalty"))
+    best = claims.groupBy("po_id").agg(F.min_by(claim, F.struct(-F.col("penalty_pct"), "contract_id")).alias("c"))
+    return best.select("po_id", "c.supplier_id", "c.contract_id", "c.days_over", "c.penalty_pct", "c.penalty")

@@ -21,7 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.models import classification, features
-from supplyscope.operators import engagement, leadtime, portfolio, quality, receiving, risk, sourcing, trends, validation
+from supplyscope.operators import (
+    duplicates,
+    engagement,
+    leadtime,
+    portfolio,
+    prices,
+    quality,
+    receiving,
+    risk,
+    sourcing,
+    trends,
+    validation,
+)
 from supplyscope.operators.scope import Scope
 from supplyscope.operators.scope import orders_in_scope as _orders_in_scope
 from supplyscope.plans import data_jobs, model_jobs, publishing, scoring_jobs
@@ -565,6 +577,26 @@ def contract_lapse_cost(spark: SparkSession, root: str) -> DataFrame:
     return sourcing.contract_lapse_cost(ct, po, sup, AS_OF)
 
 
+def late_delivery_messages(spark: SparkSession, root: str) -> DataFrame:
+    comm, po = _t(spark, root, "communications", "purchase_orders")
+    return engagement.late_delivery_messages(comm, po)
+
+
+def contract_delay_penalties(spark: SparkSession, root: str) -> DataFrame:
+    po, ct = _t(spark, root, "purchase_orders", "contracts")
+    return engagement.contract_delay_penalties(po, ct)
+
+
+def duplicate_supplier_candidates(spark: SparkSession, root: str) -> DataFrame:
+    (sup,) = _t(spark, root, "suppliers")
+    return duplicates.duplicate_supplier_candidates(sup)
+
+
+def material_price_breaks(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return prices.material_price_breaks(po)
+
+
 # ------------------------------------------------------------ further KPIs
 
 def inspection_failure_rate(spark: SparkSession, root: str) -> DataFrame:
