@@ -91,8 +91,11 @@ def defect_heatmap(pairs: DataFrame, sup: DataFrame, k: int = 15) -> DataFrame:
 
     ``pairs`` is the output of :func:`defect_vs_delay`. Long form: every
     (kept name, month present among kept names) cell, 0 where empty.
+    Inspections without a date count in the ranking, but have no month; those
+    without a defect rate are left out.
     """
-    named = pairs.join(sup.select("supplier_id", "name"), "supplier_id").where(F.col("name").isNotNull())
+    rated = pairs.where(F.col("defect_rate_pct").isNotNull())
+    named = rated.join(sup.select("supplier_id", "name"), "supplier_id").where(F.col("name").isNotNull())
     ranking = named.groupBy("name").agg(exact_mean("defect_rate_pct").alias("_mean"))
     kept = top_k(ranking, k, F.col("_mean").desc_nulls_last(), F.col("name").asc()).select("name")
     rows = (

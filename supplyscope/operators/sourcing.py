@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions import date_lit, exact_sum
-from supplyscope.operators.scope import closed_status
+from supplyscope.operators.scope import closed_status, lead_time
 
 
 def alternative_suppliers(scored: DataFrame, po: DataFrame, k: int = 3) -> DataFrame:
@@ -102,3 +102,71 @@ def contract_lapse_cost(
             high.alias("extra_cost_high"),
         )
     )
+
+
+def safety_stock_plan(po: DataFrame, as_of: _dt.date, days: int = 365, factor: float = 1.645) -> DataFrame:
+    """Safety stock and reorder point of each material and unit.
+
+    Demand is what was ordered each day over the last ``days`` days, days
+    without orders included; lead times are those of the same orders. The
+    service ``factor`` of 1.645 covers 95 percent of all cases. Cancelled
+    orders don't count, exact copies count once. Materials with fewer than two
+    lead times have no spread to plan with and are left out.
+    """
+    end = date_lit(as_of)
+    recent = (F.col("order_date") > F.date_sub(end, days)) & (F.col("order_date") <= end)
+    kept = F.coalesce(F.col("status") != "Cancelled", F.lit(True))
+    orders = po.where(recent & kept).distinct()
+    lead = F.when(lead_time() > 0, lead_time().cast("double"))
+    # Per day first: a common material is then at most `days` rows.
+    daily = orders.groupBy("material_name", "unit", "order_date").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("q"), F.count(lead).alias("n"), F.sum(lead).alias("s"), F.sum(lead * lead).alias("ss")
+    )
+    total = daily.groupBy("material_name", "unit").agg(*[F.sum(c).alias(f"_{c}") for c in ("q", "n", "s", "ss")], F.sum(F.col("q") * F.col("q")).alias("_qq"))
+
+    def spread(squares: str, sums: str, n) -> Column:
+        return F.sqrt(F.greatest(F.col(squares) - F.col(sums) * F.col(sums) / n, F.lit(0.0)) / (n - 1))
+
+    plan = total.where("_n >= 2").select(
+        "material_name",
+        "unit",
+        (F.col("_q") / days).alias("daily_demand"),
+        spread("_qq", "_q", F.lit(float(days))).alias("demand_sd"),
+        (F.col("_s") / F.col("_n")).alias("lead_time"),
+        spread("_ss", "_s", F.col("_n")).alias("lead_time_sd"),
+    )
+    demand, time = F.col("demand_sd") * F.col("demand_sd") * F.col("lead_time"), F.col("daily_demand") * F.col("lead_time_sd")
+    plan = plan.withColumn("safety_stock", F.lit(factor) * F.sqrt(demand + time * time))
+    return plan.withColumn("reorder_point", F.col("daily_demand") * F.col("lead_time") + F.col("safety_stock"))
+
+
+def spend_cube(po: DataFrame, sup: DataFrame) -> DataFrame:
+    """Spend by year, category and supplier country with all subtotals, and the largest supplier's share.
+
+    ``dimensions`` names the columns a row is broken down by; the others are
+    NULL there. Cancelled orders don't count, exact copies count once. Orders
+    are first added up for each supplier, so subtotals are made of small rows.
+    """
+    orders = po.where(F.coalesce(F.col("status") != "Cancelled", F.lit(True))).distinct()
+    value = F.coalesce(F.col("total_value"), F.lit(0.0)).cast("decimal(28,8)")
+    base = orders.groupBy(F.year("order_date").alias("year"), "category", "supplier_id").agg(F.count("*").alias("n"), F.sum(value).alias("spend"))
+    base = base.join(sup.groupBy("supplier_id").agg(F.min("country").alias("country")), "supplier_id", "left")
+
+    # Each row takes part in eight subsets; a bit of `subset` says which dimensions are kept.
+    names = ("year", "category", "country")
+    kept = {name: F.col("subset").bitwiseAND(1 << k) != 0 for k, name in enumerate(names)}
+    cells = base.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns({name: F.when(kept[name], F.col(name)) for name in names})
+    cells = cells.groupBy("subset", *names, "supplier_id").agg(F.sum("n").alias("n"), F.sum("spend").alias("spend"))
+    top = F.min_by(F.struct("supplier_id", "spend"), F.struct(-F.col("spend"), "supplier_id")).alias("top")
+    cube = cells.groupBy("subset", *names).agg(F.sum("n").alias("n_orders"), F.sum("spend").alias("total"), F.count("supplier_id").alias("n_suppliers"), top)
+    label = F.concat_ws(",", *[F.when(kept[name], F.lit(name)) for name in names])
+    share = F.when(F.col("total") > 0, 100 * F.col("top.spend").cast("double") / F.col("total").cast("double"))
+    return cube.select(
+        F.when(F.col("subset") == 0, "total").otherwise(label).alias("dimensions"),
+        *names,
+        "n_orders",
+        F.col("total").cast("double").alias("spend"),
+        "n_suppliers",
+        F.col("top.supplier_id").alias("top_supplier_id"),
+        share.alias("top_share_pct"),
+    )

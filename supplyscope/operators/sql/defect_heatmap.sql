@@ -1,5 +1,5 @@
 WITH named AS (
-  SELECT d.*, s.name FROM {defect_vs_delay} d JOIN suppliers s ON s.supplier_id = d.supplier_id WHERE s.name IS NOT NULL
+  SELECT d.*, s.name FROM {defect_vs_delay} d JOIN suppliers s ON s.supplier_id = d.supplier_id WHERE s.name IS NOT NULL AND defect_rate_pct IS NOT NULL
 ),
 kept AS (
   SELECT name FROM named GROUP BY name ORDER BY avg(defect_rate_pct::DECIMAL(30,8)) DESC NULLS LAST, name LIMIT 15

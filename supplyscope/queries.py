@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscope.models import classification, features
+from supplyscope.models import classification, early_warning, features
 from supplyscope.operators import (
     duplicates,
     engagement,
@@ -541,6 +541,12 @@ def inspection_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming_jobs.inspection_alerts_stream(spark, io.table_path(root, "quality_inspections"), gr, po, out)
 
 
+def supplier_defect_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    gr, po = _t(spark, root, "goods_receipts", "purchase_orders")
+    out = _run_dir(spark, "supplier_defect_window_stream", root)
+    return streaming_jobs.supplier_defect_window_stream(spark, io.table_path(root, "quality_inspections"), gr, po, out)
+
+
 # ------------------------------------------------------------ trends, receiving and sourcing
 
 def supplier_risk_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -597,6 +603,20 @@ def material_price_breaks(spark: SparkSession, root: str) -> DataFrame:
     return prices.material_price_breaks(po)
 
 
+def safety_stock_plan(spark: SparkSession, root: str) -> DataFrame:
+    (po,) = _t(spark, root, "purchase_orders")
+    return sourcing.safety_stock_plan(po, AS_OF)
+
+
+def spend_cube(spark: SparkSession, root: str) -> DataFrame:
+    po, sup = _t(spark, root, "purchase_orders", "suppliers")
+    return sourcing.spend_cube(po, sup)
+
+
+def early_risk_warning(spark: SparkSession, root: str) -> DataFrame:
+    return early_warning.early_risk_warning(quarterly_risk_scores(spark, root), _new_dir(spark, "early-warning"), _dt.date(2025, 10, 1))
+
+
 # ------------------------------------------------------------ further KPIs
 
 def inspection_failure_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ own output partition, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +15,10 @@ from supplyscope.functions import month_start, round_half_even
 from supplyscope.operators.risk import delivery_moments, delivery_stats_from_moments
 from supplyscope.operators.scope import closed_status
 from supplyscope.operators.validation import domain_violations
+from supplyscope.plans.publishing import apply_batch, published
 from supplyscope.sources.schemas import REQUIRED, SCHEMAS
 from supplyscope.streaming.tables import BatchLog, KeyedResult, read_stream
+
 DECIMAL = "decimal(30,8)"
 
 
@@ -120,6 +122,51 @@ def inspection_alerts_stream(
     return log.read().drop("batch_id")
 
 
+def supplier_defect_window_stream(
+    spark: SparkSession,
+    source: str,
+    gr: DataFrame,
+    po: DataFrame,
+    out: str,
+    above: float = 10.0,
+    days: int = 30,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Suppliers whose mean defect rate over the last ``days`` days is above ``above``.
+
+    One row for each supplier and day with inspections, where the mean over
+    that day and the ones before it is too high. There is no watermark: an
+    inspection counts in all its windows however late it arrives, and may add,
+    change or withdraw alerts. What is kept are sums for each supplier and
+    day, so a batch costs the same however many inspections came before.
+    Copies of an inspection count once.
+    """
+    inspections = read_stream(spark, source, "quality_inspections", max_files_per_trigger)
+    dated = inspections.where("inspection_date is not null and defect_rate_pct is not null").dropDuplicates(["inspection_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        orders = gr.join(batch.select("receipt_id"), "receipt_id", "left_semi").groupBy("receipt_id").agg(F.min("po_id").alias("po_id"))
+        owners = po.join(orders.select("po_id"), "po_id", "left_semi").groupBy("po_id").agg(F.min("supplier_id").alias("supplier_id"))
+        owned = batch.join(orders, "receipt_id").join(owners, "po_id").where("supplier_id is not null")
+        new = owned.select("supplier_id", F.col("inspection_date").alias("day"), F.lit(1).cast("long").alias("n"), F.col("defect_rate_pct").cast(DECIMAL).alias("total"))
+
+        def merge(known: DataFrame | None, base: str) -> None:
+            rows = new if known is None else new.unionByName(known)
+            sums = rows.groupBy("supplier_id", "day").agg(F.sum("n").alias("n"), F.sum("total").cast(DECIMAL).alias("total"))
+            sums.write.parquet(f"{base}/daily")
+            recent = Window.partitionBy("supplier_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+            n = F.sum("n").over(recent)
+            rolling = spark.read.parquet(f"{base}/daily").select(
+                "supplier_id", F.col("day").alias("window_end"), n.alias("n_inspections"), (F.sum("total").over(recent).cast("double") / n).alias("avg_defect_rate")
+            )
+            rolling.where(F.col("avg_defect_rate") > above).write.parquet(f"{base}/alerts")
+
+        apply_batch(spark, f"{out}/windows", batch_id, merge, "daily")
+
+    _run(dated.writeStream.foreachBatch(update), f"{out}/checkpoint", "supplier_defect_window_stream")
+    return published(spark, f"{out}/windows", "alerts")
+
+
 # ------------------------------------------------------------ ingest
 
 def _reasons(parents: DataFrame, batch: DataFrame) -> DataFrame:

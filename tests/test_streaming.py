@@ -1,11 +1,14 @@
 """Streaming jobs: stop, add input, restart; the final result equals the batch report."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from supplyscope.operators import portfolio, risk
+from supplyscope.plans import publishing
 from supplyscope.sources import io
 from supplyscope.streaming import jobs
 from tests.compare import assert_same_rows
@@ -98,3 +101,45 @@ def test_keyed_result_snapshots_give_the_latest_row_per_key(spark):
     assert {r.k: r.v for r in table.read().collect()} == expected
     table.write(spark.createDataFrame([("k0", -1.0)], "k string, v double"), 7)
     assert {r.k: r.v for r in table.read().collect()}["k0"] == expected["k0"]
+
+
+def test_defect_windows_equal_a_plain_search_in_any_order_and_after_restarts(spark):
+    rng = random.Random(8)
+    po = [order(f"P{k}", f"S{k % 3}") for k in range(30)]
+    gr = [dict(receipt_id=f"R{k}", po_id=f"P{k % 31}") for k in range(40)]  # P30 is unknown
+    rows = []
+    for k in range(300):
+        day = None if k % 19 == 0 else D(2025, 1, 1) + dt.timedelta(days=rng.randrange(120))
+        rate = None if k % 17 == 0 else rng.choice([4.0, 8.0, 20.0, 150.0 if k % 7 == 0 else 6.0])
+        rows.append(dict(inspection_id=f"I{k}", receipt_id=f"R{rng.randrange(42)}", inspection_date=day, defect_rate_pct=rate))
+    owners = {r["receipt_id"]: f"S{int(r['po_id'][1:]) % 3}" for r in gr if r["po_id"] != "P30"}
+    counted = [(owners[r["receipt_id"]], r["inspection_date"], r["defect_rate_pct"]) for r in rows if r["receipt_id"] in owners and r["inspection_date"] and r["defect_rate_pct"] is not None]
+    expected = {}
+    for supplier, day, _ in counted:
+        window = [rate for s, d, rate in counted if s == supplier and 0 <= (day - d).days < 30]
+        if sum(window) / len(window) > 10 + 1e-9:
+            expected[supplier, day] = len(window), round(sum(window) / len(window), 6)
+    receipts, orders = make(spark, "goods_receipts", gr + gr[:5]), make(spark, "purchase_orders", po + po[:5])
+    for seed in (1, 2):
+        mixed = random.Random(seed).sample(rows, len(rows))
+        scratch = tempfile.mkdtemp(prefix="windows-test-")
+        source, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+        # Each part also sends some earlier inspections again.
+        for k in range(3):
+            part = mixed[k * 100 : k * 100 + 100] + mixed[: 10 * k]
+            make(spark, "quality_inspections", part).repartition(2).write.parquet(os.path.join(source, f"part{k}"))
+            found = jobs.supplier_defect_window_stream(spark, source + "/*", receipts, orders, out, max_files_per_trigger=1)
+        assert {(r.supplier_id, r.window_end): (r.n_inspections, round(r.avg_defect_rate, 6)) for r in found.collect()} == expected
+    assert 20 < len(expected) < len({x[:2] for x in counted})
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    target = str(tmp_path)
+
+    def add(known, base):
+        rows = spark.range(5) if known is None else known.unionByName(spark.range(5))
+        rows.write.parquet(f"{base}/rows")
+
+    for batch in (0, 1, 1, 0, 2):
+        publishing.apply_batch(spark, target, batch, add, "rows")
+    assert publishing.published(spark, target, "rows").count() == 15
