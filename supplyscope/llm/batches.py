@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +17,8 @@ from supplyscope.workspace import shared_path
 
 #: A table of at most this many rows may be sent to every executor.
 BROADCAST_ROWS = 200_000
+#: Text that is worked on at once, where hashes take several times its size.
+PART_BYTES = 4 << 20
 
 
 def texts(column: pa.Array) -> list[str]:
@@ -49,6 +52,18 @@ def blocks(places: np.ndarray, size: int, overlap: int) -> Iterator[tuple[int, i
             start = stop - overlap
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PART_BYTES of text, or one row with a longer one."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
@@ -56,7 +71,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     their metadata: MLlib describes each entry of a vector there, and a fit
     would send that to every task.
     """
-    path = shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    return _stored_at(df, shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like `stored` for tables that are deleted at the end of the block.
+
+    What is needed afterwards must be stored before the block ends.
+    """
+    folder = shared_path(spark, "llm", f"short-lived-{uuid.uuid4().hex}")
+    try:
+        yield lambda df, name: _stored_at(df, f"{folder}/{name}-{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     plain = StructType([StructField(f.name, f.dataType) for f in df.schema])
     return df.sparkSession.read.schema(plain).parquet(path)

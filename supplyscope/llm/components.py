@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscope.llm.batches import stored
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add m, the smallest neighbour of a. A join, so that a node with very many neighbours can be split."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node, and the node, at its smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
-    return both.select("a", "b", least.alias("m")).where("b > a and b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = _with_least(both).withColumn("m", F.least("a", "m"))
+    return least.where("b > a and b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _chain_smaller(links: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("m"))
-    return least.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b")
+    return _with_least(down).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -53,22 +53,35 @@ _APART_NAMES = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe widget widgets".split()
 )
+#: Words that say nothing about what an element holds, as in site-footer or comment-list.
+_SHAPE_NAMES = frozenset("area bar block body box container content entry inner item left links list main page post primary right section secondary site title top wrap wrapper".split())
 #: Text on fewer different pages of a host is never taken for its template's.
 LEAST_PAGES = 3
 
 
 class Run(NamedTuple):
-    """A stretch of text between two tags."""
+    """A stretch of text between two tags.
+
+    `apart` says that its elements hold no article by their kind, `named` that
+    they hold none by their class, id or role.
+    """
 
     path: str
     apart: bool
+    named: bool
     main: bool
     text: str
 
 
-def _labels(attributes: str) -> list[str]:
-    found = [m[2].strip("\"'") for m in _ATTRIBUTE.finditer(attributes)]
-    return [w.lower() for value in found for w in _NAME.findall(value)]
+def _names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role."""
+    found = [name for m in _ATTRIBUTE.finditer(attributes) for name in m[2].strip("\"'").split()]
+    return [[w.lower() for w in _NAME.findall(name)] for name in found]
+
+
+def _sets_apart(names: list[list[str]]) -> bool:
+    """Whether one whole name means something other than the article: site-footer does, has-sidebar doesn't."""
+    return any(not _APART_NAMES.isdisjoint(words) and _APART_NAMES.union(_SHAPE_NAMES).issuperset(words) for words in names)
 
 
 def read_runs(page: str) -> list[Run]:
@@ -78,7 +91,7 @@ def read_runs(page: str) -> list[Run]:
     a space. Scripts, styles and comments in the markup are left out.
     """
     runs = []
-    stack = [("", "", False, False)]  # element, path, apart, main
+    stack = [("", "", False, False, False)]  # element, path, apart, named, main
     place, gap = 0, ""
     for tag in _TAG.finditer(page):
         if tag.start() > place:
@@ -96,10 +109,12 @@ def read_runs(page: str) -> list[Run]:
             if depth:
                 del stack[depth:]
         elif not tag[4].endswith("/"):
-            _, path, apart, main = stack[-1]
-            labels = _labels(tag[4]) if tag[4] else []
-            apart = apart or name in _APART or (name == "header" and not main) or (name != "body" and not _APART_NAMES.isdisjoint(labels))
-            stack.append((name, f"{path}/{'.'.join([name, *labels])}", apart, main or name in _MAIN or "main" in labels))
+            _, path, apart, named, main = stack[-1]
+            names = _names(tag[4]) if tag[4] else []
+            labels = [word for words in names for word in words]
+            apart = apart or name in _APART or (name == "header" and not main)
+            named = named or (name not in ("html", "body", "main") and _sets_apart(names))
+            stack.append((name, f"{path}/{'.'.join([name, *labels])}", apart, named, main or name in _MAIN or ["main"] in names))
     if place < len(page):
         runs.append(Run(*stack[-1][1:], gap + html.unescape(page[place:])))
     return runs
@@ -121,7 +136,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: Counter[tuple[str, str, int]] = Counter()
             found = []
             for run in read_runs(page):
-                if run.apart:
+                if run.apart or run.named:
                     continue
                 text = " ".join(run.text.split())
                 found.append(text)
@@ -177,9 +192,14 @@ def main_text(page: str, slot: str | None = None, fixed: frozenset[int] = frozen
 
     The host's fixed texts are left out everywhere. Of the rest that is what
     stands in its article or main element; without one, what fills the host's
-    slot; without that, all text that no element sets apart.
+    slot; without that, all text that no element sets apart. Names of elements
+    don't count on a page that would have no text because of them.
     """
     runs = [r for r in read_runs(page) if not r.apart]
+    if any(r.text.strip() for r in runs if not r.named):
+        runs = [r for r in runs if not r.named]
+    else:
+        runs = [r for r in runs if r.main]
     if fixed:
         # A space stays, as the text could part two others.
         runs = [r._replace(text=" ") if _token(r.path, " ".join(r.text.split())) in fixed else r for r in runs]

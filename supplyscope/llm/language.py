@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyscope.llm.batches import texts
+from supplyscope.llm.batches import stored, texts
 
-#: Labelled texts for each language's dictionary, about, and characters taken from each.
+#: Different labelled texts for each language's dictionary, and characters taken from each.
 SAMPLED_TEXTS = 200
 EXCERPT = 1500
 LEVEL = 3
@@ -25,19 +25,23 @@ LEVEL = 3
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of `labelled` (text, lang).
 
-    About SAMPLED_TEXTS texts of a language are drawn by a hash of the text, so
-    a rerun draws the same. Rows without text or lang are left out. Languages
-    come in descending order of their number of texts, which settles ties.
+    The SAMPLED_TEXTS different texts of a language with the smallest hashes
+    are drawn, all of them where there are fewer, so no language is left out
+    and a rerun draws the same. An excerpt begins at a place that follows from
+    the hash too. Rows without text or lang are left out. Languages come in
+    descending order of their number of different texts, which settles ties.
     """
-    labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLED_TEXTS / n))) if counts else F.lit(None)
-    drawn = labelled.where(chance < share[F.col("lang")]).select("lang", F.substring("text", 1, EXCERPT).alias("text")) if counts else labelled
-    samples: dict[str, set[str]] = {lang: set() for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
-    for row in drawn.distinct().collect():
-        samples[row.lang].add(row.text)
-    return {lang: "\n".join(sorted(found)).lower().encode() for lang, found in samples.items() if found}
+    labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("text").alias("key"))
+    different = labelled.select("lang", "key").distinct()
+    counts = {r.lang: r["count"] for r in different.groupBy("lang").count().collect()}
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    drawn = stored(different.withColumn("place", place).where(F.col("place") <= SAMPLED_TEXTS).drop("place"), "drawn-texts")
+    start = F.pmod("key", F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
+    excerpts = labelled.join(drawn, ["lang", "key"], "left_semi").groupBy("lang", "key").agg(F.min(F.substr("text", start, F.lit(EXCERPT))).alias("text"))
+    samples: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
+    for row in excerpts.collect():
+        samples[row.lang].append(row.text)
+    return {lang: "\n".join(sorted(found)).lower().encode() for lang, found in samples.items()}
 
 
 def _predict(dictionaries, least_margin: float):

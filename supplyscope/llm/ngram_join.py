@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.llm.batches import small_enough, stored, text_bytes
+from supplyscope.llm.batches import small_batches, small_enough, stored, text_bytes
 from supplyscope.llm.components import connected_components
 from supplyscope.llm.fingerprints import lower_ascii, mix, shingle_hashes, word_hashes
 
@@ -55,7 +55,7 @@ def _profiles(width: int):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, sizes = [], []
             for shingles in _sets(batch.column("text"), width):
                 keys.append(_key(shingles))
@@ -83,7 +83,7 @@ def _short_lists(uses, width: int, percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = uses.value
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             out, keys, sizes = [], [], []
             for shingles in _sets(batch.column("text"), width):
                 size = len(shingles)
@@ -119,7 +119,7 @@ def _short_lists(uses, width: int, percent: int):
 
 def _role_sets(width: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in _sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("centre"), pa.array(sets, pa.binary())], names=["key", "centre", "shingles"])
 

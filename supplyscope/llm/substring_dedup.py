@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyscope.llm.batches import blocks, small_enough, stored, text_bytes
+from supplyscope.llm.batches import blocks, short_lived, small_batches, small_enough, stored, text_bytes
 from supplyscope.llm.fingerprints import BLOCK, SubstringHashes, word_hashes
 
 #: How many windows a string covers in each round after the first.
@@ -92,7 +92,7 @@ def _anchors(data: np.ndarray, places: np.ndarray, length: int, span: int) -> tu
 
 def _nodes(length: int, unit: Unit):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, places = unit.read(batch.column("text"))
             keys = [np.asarray(batch.column(k)) for k in ("doc", "text_key")]
             for start, stop in blocks(places, BLOCK, length - 1):
@@ -120,7 +120,7 @@ def _contexts(length: int, unit: Unit):
     """The units around each anchor that is still open."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, places = unit.read(batch.column("text"))
             rows = []
             for i, nodes in enumerate(batch.column("nodes").to_pylist()):
@@ -174,13 +174,20 @@ def _parts(length: int, step: int, unit: Unit):
 
 def _repeated_windows(documents: DataFrame, length: int, unit: Unit) -> DataFrame:
     """Ranges of units (doc, text_key, start, stop) of all windows that occur elsewhere."""
-    nodes = stored(documents.select("doc", "text_key", "text").mapInArrow(_nodes(length, unit), _NODE), f"anchors-{unit.name}")
-    # Stored, so that Spark can split a frequent core in the join.
-    repeated = stored(nodes.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
-    nodes = stored(nodes.join(repeated, "core", "left_semi"), "repeated-anchors")
+    with short_lived(documents.sparkSession) as keep:
+        with short_lived(documents.sparkSession) as keep_all:
+            nodes = keep_all(documents.select("doc", "text_key", "text").mapInArrow(_nodes(length, unit), _NODE), "anchors")
+            # Stored, so that Spark can split a frequent core in the join.
+            repeated = keep_all(nodes.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
+            nodes = keep(nodes.join(repeated, "core", "left_semi"), "repeated-anchors")
+        return stored(_ranges(documents, nodes, length, unit, keep), f"repeated-{unit.name}")
+
+
+def _ranges(documents: DataFrame, nodes: DataFrame, length: int, unit: Unit, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What `_repeated_windows` returns, from the anchors whose core occurs elsewhere."""
     span = ["core", "whole", "low", "high"]
     place = F.struct("doc", "text_key", "at")
-    classes = stored(nodes.groupBy(*span).agg(F.count("*").alias("copies"), F.min(place).alias("place")), "classes")
+    classes = keep(nodes.groupBy(*span).agg(F.count("*").alias("copies"), F.min(place).alias("place")), "classes")
     ranges = [F.col("at") - F.col("high"), F.col("at") - F.col("low") + length]
     covered = nodes.join(classes.where("copies > 1").select(*span), span, "left_semi").select(
         "doc", "text_key", ranges[0].alias("start"), ranges[1].alias("stop")
@@ -188,19 +195,19 @@ def _repeated_windows(documents: DataFrame, length: int, unit: Unit) -> DataFram
     # A core in several classes leaves its single members open; one member stands for each other class.
     shared = classes.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
     open_nodes = classes.join(shared.select("core"), "core", "left_semi").select("place.*", "low", "high", (F.col("copies") > 1).alias("done"))
-    by_text = stored(open_nodes.groupBy("doc", "text_key").agg(F.collect_list(F.struct("at", "low", "high", "done")).alias("nodes")), "open")
+    by_text = keep(open_nodes.groupBy("doc", "text_key").agg(F.collect_list(F.struct("at", "low", "high", "done")).alias("nodes")), "open")
     contexts = documents.join(small_enough(by_text), ["doc", "text_key"])
     contexts = contexts.select("doc", "text_key", "text", "nodes").mapInArrow(
         _contexts(length, unit), "doc long, text_key long, at long, low int, high int, done boolean, context binary"
     )
-    contexts = stored(contexts.withColumn("id", F.monotonically_increasing_id()), "contexts")
+    contexts = keep(contexts.withColumn("id", F.monotonically_increasing_id()), "contexts")
     spans = contexts.select("id", F.array(F.struct("low", "high")).alias("spans"))
     found = []
     for step in STEPS:
         source = contexts.select("id", "done", "high", "context").join(spans, "id")
-        parts = stored(source.mapInArrow(_parts(length, step, unit), _PART), "parts")
+        parts = keep(source.mapInArrow(_parts(length, step, unit), _PART), "parts")
         whole = parts.groupBy(*span).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.max("done").alias("done"))
-        whole = stored(whole, "wholes")
+        whole = keep(whole, "wholes")
         hits = whole.where("copies > 1").select(*span)
         found.append(parts.where("not done").join(hits, span, "left_semi").select("id", "low", "high"))
         if step > 1:
@@ -231,7 +238,7 @@ def _in_bytes(text: bytes, ranges: list[dict]) -> list[dict]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         data, places = text_bytes(batch.column("text"))
         kept, size, removed, spans, digest = [], [], [], [], []
         for i, ranges in enumerate(batch.column("ranges").to_pylist()):

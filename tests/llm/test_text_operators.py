@@ -185,6 +185,18 @@ def test_main_text_of_pages(spark):
     assert found == expected
 
 
+def test_names_of_wrappers_do_not_hide_articles():
+    pages = {
+        '<div class="has-sidebar"><article><p>Story</p></article><div class="sidebar">Links</div></div>': "Story",
+        '<main class="content-sidebar-wrap"><article>Story</article><aside>Links</aside></main>': "Story",
+        '<article class="post comments-open">Story<section id="search-algorithm"> and more</section></article><div class="comments-area">First!</div>': "Story and more",
+        '<div class="site-footer">Us</div><div id="content"><p>Story</p></div><ul class="related posts">More</ul>': "Story",
+        '<div class="widget"><article>Story</article></div>': "Story",
+        '<div class="cookie-notice">OK?</div><div class="newsletter">Join</div>': "",
+    }
+    assert {page: html_template.main_text(f"<html><body>{page}</body></html>") for page in pages} == pages
+
+
 def test_template_text_is_on_most_pages(spark):
     story = "<html><body><div class=top>Daily News</div><div class=story><h1>Title {0}</h1><p>{1}</p></div></body></html>"
     inside = "<html><body><main><div class=box>Read our paper every day</div><p>{1}</p></main></body></html>"
@@ -220,6 +232,17 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in language.identify_languages(odd).collect()} == {"und"}
 
 
+def test_no_language_is_lost_to_copies(spark):
+    # Made-up texts: one language has a single text, copied a thousand times.
+    only, rows = "žluťoučký kůň úpěl ďábelské ódy " * 60, [(k, prose(k, 60), "xx") for k in range(400)]
+    late = [(5000 + k, "palavras soltas " * 120 + f"{k} numa história comprida sobre gaivotas", "yy") for k in range(3)]
+    documents = spark.createDataFrame([*rows, *((1000 + k, only, "cs") for k in range(1000)), *late], "doc_id long, text string, lang string")
+    learnt = language.learn_dictionaries(documents)
+    assert list(learnt) == ["xx", "yy", "cs"] and language.learn_dictionaries(documents) == learnt
+    found = language.identify_languages(documents).where("doc_id >= 1000 and doc_id < 2000")
+    assert {r.lang_pred for r in found.collect()} == {"cs"}
+
+
 def test_fertility_rules(spark, documents):
     rows = [(k, prose(k, 60), "en") for k in range(120)] + [(500, " ".join(f"{w}$$$" for w in ["ab"] * 5 + prose(7, 50).split()), "en")]
     found = {r.doc_id: r for r in fertility.fertility_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fertility.read_model("piece_bpe_32k.model")).collect()}
