@@ -122,7 +122,7 @@ def rate_toxicity(documents: DataFrame, labels: DataFrame, reject_above: float |
     labelled = stored(labelled, "labelled")
     model = fit_severity(stored(grade_texts(labelled), "graded"))
     if model and reject_above is None:
-        clean = model.score(labelled.where("toxic = 0"))
+        clean = model.score(documents.select("doc_id", "text").join(known.where("toxic = 0"), "doc_id"))
         reject_above = min(0.5, max(0.1, clean.agg(F.percentile_approx("toxic_share", 0.999, 10_000)).first()[0]))
     if model is None:
         rated = documents.withColumns({"severity": F.lit(0.0), "toxic_share": F.lit(0.0)})
