@@ -183,8 +183,8 @@ def similar_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> D
     spark = documents.sparkSession
     profile = stored(documents.mapInArrow(_profiles(width), "doc_id long, text_key long, key long, size int, bucket long, uses long"), "profiles")
     uses = np.zeros(BUCKETS, np.int64)
-    for row in profile.where("bucket is not null").groupBy("bucket").agg(F.sum("uses").alias("uses")).collect():
-        uses[row.bucket] = row.uses  # at most BUCKETS rows
+    often = profile.where("bucket is not null").groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()  # at most BUCKETS rows
+    uses[often.column("bucket").to_numpy()] = often.column("uses").to_numpy()
     profile = profile.where("bucket is null").select("doc_id", "text_key", "key", "size")
     members = profile.groupBy("key").agg(F.min_by("doc_id", "text_key").alias("doc_id"), F.min("text_key").alias("text_key"))
 
