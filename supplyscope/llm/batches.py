@@ -74,6 +74,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return _stored_at(df, shared_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
 
 
+def release(spark: SparkSession) -> None:
+    """Have Spark drop shuffle files and plans that nothing refers to any more.
+
+    It does so when the driver's garbage is collected, which can be long after
+    a search of many steps has filled its memory and the executors' disks.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A function like `stored` for tables that are deleted at the end of the block.
@@ -86,6 +95,7 @@ def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Data
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        release(spark)
 
 
 def _stored_at(df: DataFrame, path: str) -> DataFrame:

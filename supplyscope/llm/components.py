@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.llm.batches import stored
+from supplyscope.llm.batches import release, stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(_chain_smaller(_towards_smallest(links).distinct()).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
+            release(links.sparkSession)
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.llm.batches import stored
+from supplyscope.llm.batches import release, stored
 
 #: Labelled texts to fit on, at most about; drawn by a hash of the text.
 SAMPLED_TEXTS = 20_000
@@ -99,6 +99,7 @@ def fit_severity(graded: DataFrame) -> SeverityModel | None:
     words = CountVectorizer(vocabSize=WORDS, minDF=LEAST_TEXTS, binary=True, inputCol="severity_words", outputCol="severity_tf").fit(graded)
     rows = stored(_with_features(rows, words, top, F.col("threshold")).select("label", "severity_features"), "severity-features")
     regression = learner.fit(rows)
+    release(rows.sparkSession)
     steps = regression.coefficients.toArray()[len(words.vocabulary) :]
     return SeverityModel(words, regression, [float(s - steps[0]) for s in steps])
 
