@@ -194,7 +194,8 @@ def active_suppliers(sup: DataFrame) -> DataFrame:
     return sup.where(F.col("is_active") == 1)
 
 
-def _apply_defaults(df: DataFrame) -> DataFrame:
+def with_defaults(df: DataFrame) -> DataFrame:
+    """Fill the features of suppliers without activity."""
     out = df
     for c, v in FEATURE_DEFAULTS.items():
         cast = "long" if c == "sla_breach_count" else ("int" if c == "contract_compliance" else "double")
@@ -213,7 +214,7 @@ def supplier_features(
         .join(supplier_response_time(comm), "supplier_id", "left")
         .join(supplier_contract_compliance(ct), "supplier_id", "left")
     )
-    return _apply_defaults(joined).select("supplier_id", "name", "category", *FEATURE_COLUMNS)
+    return with_defaults(joined).select("supplier_id", "name", "category", *FEATURE_COLUMNS)
 
 
 def _receipt_features(qi: DataFrame, gr: DataFrame, po: DataFrame, keys: Sequence[str] = ("supplier_id",)) -> DataFrame:
@@ -403,7 +404,7 @@ def quarterly_risk_scores(
         .join(supplier_response_time(comm_q, keys), list(keys), "left")
         .join(supplier_contract_compliance(ct), "supplier_id", "left")
     )
-    scored = scored_features(_apply_defaults(joined), high_breaches, low_breaches)
+    scored = scored_features(with_defaults(joined), high_breaches, low_breaches)
     return scored.select(
         "supplier_id", "quarter", "n_orders", "on_time_rate", "avg_defect_rate", "risk_score", "risk_label"
     )
