@@ -17,6 +17,8 @@ from supplyscope.workspace import shared_path
 
 #: A table of at most this many rows may be sent to every executor.
 BROADCAST_ROWS = 200_000
+#: And with at most so many bytes in its columns of text.
+BROADCAST_BYTES = 16 << 20
 #: Text that is worked on at once, where hashes take several times its size.
 PART_BYTES = 4 << 20
 
@@ -105,5 +107,7 @@ def _stored_at(df: DataFrame, path: str) -> DataFrame:
 
 
 def small_enough(df: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting when its row count allows; else Spark shuffles."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """Mark a stored table for broadcasting when its rows and their texts are few enough; else Spark shuffles."""
+    texts = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    rows, size = df.agg(F.count("*"), sum(texts, F.lit(0))).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else df

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from supplyscope.llm.batches import stored, text_bytes, texts
+from supplyscope.llm.batches import small_enough, stored, text_bytes, texts
 from supplyscope.llm.encoding import FOLDER, Remembered
 from supplyscope.llm.fingerprints import shingle_hashes, word_hashes
 
@@ -38,8 +38,10 @@ _COLUMNS = {
 }
 #: Measures and the least width of their bands, as a share of the median and as a value.
 _BANDS = {"chars_per_token": (0.01, 0.0), "byte_share": (0.0, 0.01), "token_entropy": (0.01, 0.0)}
-#: A band needs this many texts; with fewer, that of all languages holds.
+#: Texts of a language that make up a band; where a length has fewer, the nearest lengths count too.
 LEAST_TEXTS = 50
+#: With fewer texts than this in all, a language has no bands of its own and those of all languages hold.
+LEAST_OF_LANGUAGE = 12
 
 
 def _repeated_words(words: np.ndarray, width: int = 5) -> int:
@@ -100,22 +102,22 @@ def _measure(model):
 
 
 def _with_neighbours(sound: DataFrame) -> DataFrame:
-    """Lend texts to length classes with too few of their own, from the nearest lengths that make up enough."""
-    counts = {row.length_class: row["count"] for row in sound.groupBy("length_class").count().collect()}
-    loans = []
-    for to in counts:
-        reach = 0
-        while sum(n for k, n in counts.items() if abs(k - to) <= reach) < min(LEAST_TEXTS, sum(counts.values())):
-            reach += 1
-        loans += [(k, to) for k in counts if abs(k - to) <= reach]
-    lent = sound.sparkSession.createDataFrame(loans, "length_class long, to long")
-    return sound.join(F.broadcast(lent), "length_class").drop("length_class").withColumnRenamed("to", "length_class")
+    """Lend texts to length classes with too few of their own, from the nearest lengths of the same language that make up enough."""
+    cells = stored(sound.groupBy("lang", "length_class").count(), "length-classes")
+    away = F.abs(F.col("length_class") - F.col("to"))
+    nearer = Window.partitionBy("lang", "to").orderBy("away").rangeBetween(Window.unboundedPreceding, -1)
+    loans = cells.join(cells.select("lang", F.col("length_class").alias("to")), "lang").withColumn("away", away)
+    loans = loans.withColumn("nearer", F.coalesce(F.sum("count").over(nearer), F.lit(0))).where(F.col("nearer") < LEAST_TEXTS)
+    lent = small_enough(stored(loans.select("lang", "length_class", "to"), "lent-lengths"))
+    near = sound.join(lent, ["lang", "length_class"]).withColumn("same_length", F.col("length_class") == F.col("to"))
+    return near.drop("length_class").withColumnRenamed("to", "length_class")
 
 
 def _bands(measures: DataFrame, by: list[str], spread: float, least: int = 1) -> DataFrame:
     """The usual range of each measure, from its quartiles."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in _BANDS]
-    found = measures.groupBy(*by).agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= least)
+    texts = [F.count("*").alias("texts"), F.count_if("same_length").alias("of_length")]
+    found = measures.groupBy(*by).agg(*texts, *quartiles).where(F.col("texts") >= least)
 
     def band(name: str) -> Column:
         share, value = _BANDS[name]
@@ -123,7 +125,7 @@ def _bands(measures: DataFrame, by: list[str], spread: float, least: int = 1) ->
         width = F.greatest(high - low, middle * share, F.lit(value)) * spread
         return F.struct((low - width).alias("low"), (high + width).alias("high")).alias(name)
 
-    return found.select(*by, F.struct(*map(band, _BANDS)).alias("band"))
+    return found.select(*by, "of_length", F.struct(*map(band, _BANDS)).alias("band"))
 
 
 def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) -> DataFrame:
@@ -135,10 +137,11 @@ def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) ->
     of five. It fails the vocabulary's rules when two of these lie over `spread`
     quartile ranges outside the quartiles of texts with the same lang (null is
     one of its own) and a similar number of tokens: characters per token, the
-    share of byte tokens and the entropy of tokens. Where few texts have a
-    similar number, the nearest lengths count too, so every text is judged. One alone is no ground, as
-    a sound text may hold many numbers or names. Null texts have no words and
-    fail.
+    share of byte tokens and the entropy of tokens. Where few texts of the
+    language have a similar number, its nearest lengths count too, but entropy is
+    held against texts of all languages with a similar number; so is everything
+    in rare languages. Every text is judged. One measure alone is no ground, as a sound text may hold many numbers or names.
+    Null texts have no words and fail.
     """
     schema = "doc_id long, lang string, " + ", ".join(f"{c} {'double' if t == pa.float64() else 'long'}" for c, t in _COLUMNS.items())
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -146,15 +149,17 @@ def fertility_rules(documents: DataFrame, model: bytes, spread: float = 3.0) ->
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measures = measures.withColumn("base_failed", failed).withColumn("lang", F.coalesce("lang", F.lit("")))
     measures = measures.withColumn("length_class", F.floor(F.log2(F.col("n_tokens") + 1)))
-    sound = _with_neighbours(measures.where("not base_failed"))
-    own = _bands(sound, ["lang", "length_class"], spread, LEAST_TEXTS)
-    every = _bands(sound, ["length_class"], spread).withColumnRenamed("band", "any_band")
+    sound = measures.where("not base_failed").select("lang", "length_class", *_BANDS)
+    own = _bands(_with_neighbours(sound), ["lang", "length_class"], spread, LEAST_OF_LANGUAGE)
+    every = _bands(_with_neighbours(sound.withColumn("lang", F.lit(""))), ["length_class"], spread).select("length_class", F.col("band").alias("any_band"))
     bands = {name: F.coalesce("band", "any_band")[name] for name in _BANDS}
+    # Entropy grows with length, more than it differs between languages.
+    bands["token_entropy"] = F.when(F.col("of_length") >= LEAST_TEXTS, F.col("band")).otherwise(F.col("any_band"))["token_entropy"]
     outside = [F.coalesce(~F.col(name).between(band["low"], band["high"]), F.lit(False)).cast("int") for name, band in bands.items()]
     usual = sum(outside[1:], outside[0]) < 2
     return (
-        measures.join(own, ["lang", "length_class"], "left")
-        .join(F.broadcast(every), "length_class", "left")
+        measures.join(small_enough(stored(own, "language-bands")), ["lang", "length_class"], "left")
+        .join(small_enough(stored(every, "length-bands")), "length_class", "left")
         .select("doc_id", *list(_COLUMNS)[:5], "base_failed", (~F.col("base_failed") & usual).alias("kept"), *list(_COLUMNS)[5:])
     )
 
