@@ -73,9 +73,10 @@ def grade_texts(labelled: DataFrame) -> DataFrame:
     uses = rows.select("toxic", F.explode("severity_words").alias("word")).groupBy("word")
     uses = uses.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     marks = uses.where((F.col("bad") > 2) & (F.col("bad") / toxic > 20 * F.col("good") / clean))
-    marks = [r.word for r in marks.orderBy(F.desc("bad"), "word").limit(1000).collect()]
-    found = F.size(F.array_intersect("severity_words", F.array(*map(F.lit, marks)))) if marks else F.lit(0)
-    grade = F.when(F.col("toxic") == 0, 0).when(found >= SEVERE_MARKS, 2).otherwise(1)
+    used = rows.select("severity_words", F.explode("severity_words").alias("word")).distinct()
+    found = used.join(marks.select("word"), "word").groupBy("severity_words").agg(F.count("*").alias("marks"))
+    rows = rows.join(found, "severity_words", "left")
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("marks") >= SEVERE_MARKS, 2).otherwise(1)
     return rows.select("severity_words", grade.alias("grade"))
 
 

@@ -100,7 +100,10 @@ def test_similar_groups(documents, texts, width, percent):
     same(ngram_join.similar_groups(documents, width, percent).drop("text_key").collect(), expected)
 
 
-def test_benchmark_passages(spark, documents, texts):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 150])
+def test_benchmark_passages(spark, documents, texts, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", part_bytes)
+    documents = documents.withColumnRenamed("nodes", "parts")
     items = [(1, " ".join(prose(1, 120).split()[20:45]).upper()), (2, "two, words!"), (3, None), (4, "--"), (5, prose(9, 30))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     words = lambda text: re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -257,3 +260,21 @@ def test_fertility_judges_rare_lengths(spark):
     rows = [(k, prose(k, 60), "en") for k in range(120)] + [(500, "\n".join(blob[k : k + 76] for k in range(0, len(blob), 76)), "en")]
     found = fertility.fertility_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fertility.read_model("piece_bpe_32k.model"))
     assert [(r.doc_id, r.base_failed) for r in found.where("not kept").collect()] == [(500, False)]
+
+
+def test_fertility_judges_rare_languages(spark):
+    # Made up: a language of twenty texts, one of them base64, beside a common one with other usual values.
+    blob = base64.b64encode(random.Random(4).randbytes(3000)).decode()
+    rows = [(k, prose(k, 60 + k % 300), "en") for k in range(200)]
+    rows += [(1000 + k, " ".join(f"{w}{w[::-1]}" for w in re.findall("[a-zé-ü]+", prose(1000 + k, 60 + 20 * k))), "xx") for k in range(19)]
+    rows.append((2000, "\n".join(blob[k : k + 76] for k in range(0, len(blob), 76)), "xx"))
+    found = fertility.fertility_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fertility.read_model("piece_bpe_32k.model"))
+    assert [(r.doc_id, r.base_failed) for r in found.where("not kept").collect()] == [(2000, False)]
+
+
+def test_all_marking_words_make_a_text_severe(spark):
+    # Made-up insults: three for each toxic text, which share them with two others only.
+    toxic = [(f"{prose(k, 10)} zumpf{k // 3} grob{k // 3} dolk{k // 3}", 1) for k in range(1200)]
+    labelled = spark.createDataFrame([*toxic, *((prose(k, 10), 0) for k in range(1200)), (None, 1), ("", 0)], "text string, toxic int")
+    grades = {tuple(r) for r in toxicity.grade_texts(labelled).groupBy("grade").count().collect()}
+    assert grades == {(0, 1201), (1, 1), (2, 1200)}
