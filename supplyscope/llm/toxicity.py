@@ -73,9 +73,11 @@ def grade_texts(labelled: DataFrame) -> DataFrame:
     uses = rows.select("toxic", F.explode("severity_words").alias("word")).groupBy("word")
     uses = uses.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     marks = uses.where((F.col("bad") > 2) & (F.col("bad") / toxic > 20 * F.col("good") / clean))
-    used = rows.select("severity_words", F.explode("severity_words").alias("word")).distinct()
-    found = used.join(marks.select("word"), "word").groupBy("severity_words").agg(F.count("*").alias("marks"))
-    rows = rows.join(found, "severity_words", "left")
+    # A number stands for a text here, as its words would be repeated for each of them.
+    rows = rows.withColumn("words_key", F.xxhash64("severity_words"))
+    used = rows.where("toxic = 1").select("words_key", F.explode("severity_words").alias("word")).distinct()
+    found = used.join(marks.select("word"), "word").groupBy("words_key").agg(F.count("*").alias("marks"))
+    rows = rows.join(found, "words_key", "left")
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("marks") >= SEVERE_MARKS, 2).otherwise(1)
     return rows.select("severity_words", grade.alias("grade"))
 
