@@ -99,6 +99,7 @@ def fit_severity(graded: DataFrame) -> SeverityModel | None:
         standardization=False,
         maxIter=60,
     )
+    release(rows.sparkSession)  # the fit needs much of the driver's memory itself
     words = CountVectorizer(vocabSize=WORDS, minDF=LEAST_TEXTS, binary=True, inputCol="severity_words", outputCol="severity_tf").fit(graded)
     rows = stored(_with_features(rows, words, top, F.col("threshold")).select("label", "severity_features"), "severity-features")
     regression = learner.fit(rows)
