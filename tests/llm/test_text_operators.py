@@ -278,3 +278,20 @@ def test_all_marking_words_make_a_text_severe(spark):
     labelled = spark.createDataFrame([*toxic, *((prose(k, 10), 0) for k in range(1200)), (None, 1), ("", 0)], "text string, toxic int")
     grades = {tuple(r) for r in toxicity.grade_texts(labelled).groupBy("grade").count().collect()}
     assert grades == {(0, 1201), (1, 1), (2, 1200)}
+
+
+def test_token_totals_come_from_the_prefix_counts(monkeypatch):
+    """Made-up text: white space, contractions, long words and special strings."""
+    from tokenizers import Tokenizer
+
+    from supplyscope.llm.encoding import tokenizer_json
+    from supplyscope.llm.token_counts import PrefixCounts
+
+    content = tokenizer_json("byte_bpe_50k.json")
+    counts, library = PrefixCounts(content), Tokenizer.from_str(content)
+    asked = []
+    piece = counts._piece
+    monkeypatch.setattr(counts, "_piece", lambda text: asked.append(text) or piece(text))
+    for text in ["", "It's  one\n\n two", "Überläufer 12345 ???", " " * 300 + "x", "abc" * 4000, "one <|endoftext|> two"]:
+        assert counts.table(text).counts[-1] == len(library.encode(text, add_special_tokens=False).ids)
+    assert {"It", "'s", " one", "abc" * 4000} <= set(asked)
