@@ -60,8 +60,14 @@ def duplicate_supplier_candidates(sup: DataFrame) -> DataFrame:
     rows = rows.where(" and ".join(f"{c} is not null" for c in ["supplier_id", *group])).distinct()
     names = rows.groupBy(*group).agg(F.count_distinct("supplier_id").alias("_n"), F.min("supplier_id").alias("_first"))
 
-    keys = names.select(*group, F.explode(_common_keys(F.col("_name"))).alias("_key"))
-    pairs = keys.join(keys.withColumnRenamed("_name", "_other"), [*place, "_key"]).where("_name < _other").select(*group, "_other").distinct()
+    # A name has hundreds of keys, which Spark doesn't expect: it would make them in one task, and send all of them to every executor.
+    spark = sup.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = names.select(*group).repartition(tasks, "_name").select(*group, F.explode(_common_keys(F.col("_name"))).alias("_key"))
+    keys = keys.withColumn("_key", F.xxhash64("_key")).hint("merge")
+    same_key = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in [*place, "_key"]]
+    pairs = keys.alias("x").join(keys.alias("y"), same_key).where("x._name < y._name")
+    pairs = pairs.select(*[f"x.{c}" for c in group], F.col("y._name").alias("_other")).distinct()
     pairs = pairs.withColumn("_edits", F.levenshtein("_name", "_other", EDITS)).where("_edits >= 0")
     mirrored = pairs.select(*place, F.col("_other").alias("_name"), F.col("_name").alias("_other"), "_edits")
     others = names.select(*place, F.col("_name").alias("_other"), F.col("_n").alias("_others"), F.col("_first").alias("_id"))

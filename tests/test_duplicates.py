@@ -5,6 +5,7 @@ import re
 
 from supplyscope.operators.duplicates import duplicate_supplier_candidates
 from tests.tables import make
+from tests.test_plans import plan_text
 
 
 def distance(a, b):
@@ -54,3 +55,10 @@ def test_equal_names_are_not_paired_with_each_other(spark):
     many = spark.range(30_000).selectExpr("concat('S', lpad(id, 6, '0')) supplier_id", "'Same Name' name", "'MRO' category", "'IN' country")
     rows = duplicate_supplier_candidates(many).where("supplier_id < 'S000002'").orderBy("supplier_id").collect()
     assert [(r.match_id, r.edits, r.n_similar) for r in rows] == [("S000001", 0, 29_999), ("S000000", 0, 29_999)]
+
+
+def test_name_keys_are_never_sent_to_every_executor(spark):
+    few = spark.range(9).selectExpr("concat('S', id) supplier_id", "concat('Name ', id) name", "'MRO' category", "'IN' country")
+    plan = plan_text(duplicate_supplier_candidates(few))
+    joins = [node for node in plan.split("\n\n") if "Join" in node.splitlines()[0] and "_key" in node]
+    assert joins and all("SortMergeJoin" in node.splitlines()[0] for node in joins)
