@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from supplyscope.operators import validation
 from supplyscope.plans.data_jobs import quarantine_invalid_rows
 from supplyscope.sources import io
 from supplyscope.sources.schemas import SCHEMAS, TABLES
@@ -101,3 +102,12 @@ def test_quarantine_of_the_odd_tables_accounts_for_every_row(spark):
         bad = spark.read.parquet(os.path.join(scratch, "quarantine", t)).count()
         assert clean + bad == tables[t].count(), t
         assert spark.read.parquet(os.path.join(scratch, "clean", t)).columns == SCHEMAS[t].fieldNames()
+
+
+def test_rows_with_a_key_of_their_own_stay_where_they_are(spark):
+    po = make(spark, "purchase_orders", [order(f"P{i:02}", expected=D(2025, 1, 2)) for i in (*range(40), 7)]).repartition(4)
+    tables = {"purchase_orders": po.persist()}
+    found = validation.row_reasons(tables, "purchase_orders", validation.repeated_keys(tables, "purchase_orders"), None)
+    rows = found.select("po_id", "_copies", F.spark_partition_id().alias("part")).collect()
+    assert {r.po_id: r._copies for r in rows} == {f"P{i:02}": 1 + (i == 7) for i in range(40)}
+    assert len({r.part for r in rows if r._copies == 1}) == 4
