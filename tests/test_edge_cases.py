@@ -222,6 +222,17 @@ def test_null_priority_passes_and_broken_rows_are_caught_once(spark):
     assert [(o.relation, o.missing_key, o.n_rows) for o in orphans] == [("goods_receipts.po_id", "NOPE", 1)]
 
 
+def test_missing_parents_are_found_without_a_join(spark, capsys):
+    tables = {
+        "suppliers": make(spark, "suppliers", [dict(supplier_id="S1", name="One", category="MRO", country="IN")]),
+        "purchase_orders": make(spark, "purchase_orders", [order("P1"), order("P2", supplier_id="NO"), order("P3", supplier_id="NO"), order("P4", supplier_id=None)]),
+    }
+    orphans = validation.orphan_keys(tables)
+    orphans.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [tuple(o) for o in orphans.collect()] == [("purchase_orders.supplier_id", "NO", 2)]
+
+
 def test_duplicate_keys_tells_conflicts_from_copies_with_nulls(spark):
     tables = {"purchase_orders": make(spark, "purchase_orders", [
         order("A", unit=None), order("A", unit=None), order("B", unit=None), order("B", unit="kg"), order(None), order(None),
