@@ -232,9 +232,12 @@ def orders_stream_ingest(
     cols = SCHEMAS["purchase_orders"].fieldNames()
     landed = landing.read().select(*cols)
     multi = landed.where(F.col("po_id").isNotNull()).groupBy("po_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    # Stored, so that Spark knows how few they are and sends them to the rows instead of shuffling all rows.
+    multi.select("po_id").write.mode("overwrite").parquet(f"{out}/repeated_keys")
+    multi = spark.read.schema("po_id string").parquet(f"{out}/repeated_keys")
     first_rows = stored.read().select(*cols).unionByName(rejected.read().select(*cols))
-    extra = landed.join(multi.select("po_id"), "po_id", "left_semi").select(*cols).exceptAll(
-        first_rows.join(multi.select("po_id"), "po_id", "left_semi").select(*cols)
+    extra = landed.join(multi, "po_id", "left_semi").select(*cols).exceptAll(
+        first_rows.join(multi, "po_id", "left_semi").select(*cols)
     )
     flagged = _reasons(parents, extra).withColumn("reasons", F.array_append("reasons", F.lit("repeated")))
     flagged.write.mode("overwrite").parquet(repeats.path)

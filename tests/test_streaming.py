@@ -86,6 +86,14 @@ def test_order_ingest_quarantines_repeats_and_invalid_rows_across_restarts(spark
     assert stored == {"P1", "P2", "P6"}
 
 
+def test_ingest_sets_the_keys_of_repeats_apart_from_the_other_orders(spark, tmp_path):
+    rows = [order(f"P{i}", expected=D(2025, 2, 1)) for i in range(20)] + [order("P3", expected=D(2025, 2, 1)), order("P7", expected=D(2025, 3, 1)), order(None)]
+    make(spark, "purchase_orders", rows).coalesce(1).write.parquet(f"{tmp_path}/orders")
+    found = jobs.orders_stream_ingest(spark, f"{tmp_path}/orders", make(spark, "suppliers", [{"supplier_id": "S1"}]), f"{tmp_path}/out")
+    assert {r.outcome: r.n_rows for r in found.collect()} == {"stored": 20, "repeated": 2, "not_null": 1}
+    assert {r.po_id for r in spark.read.parquet(f"{tmp_path}/out/repeated_keys").collect()} == {"P3", "P7"}
+
+
 def test_keyed_result_snapshots_give_the_latest_row_per_key(spark):
     from supplyscope.streaming.tables import KeyedResult
 
