@@ -47,6 +47,18 @@ def test_arima_recovers_a_known_process():
     assert np.all(lo <= mean) and np.all(mean <= hi) and np.all(np.diff(hi - lo) > 0)
 
 
+def test_series_fitted_side_by_side_get_what_each_gets_alone(monkeypatch):
+    rng = np.random.default_rng(11)
+    series = [20 + rng.normal(0, 4, n) for n in (14, 30, 5, 22, 14, 38)] + [np.full(20, 7.0)]
+    monkeypatch.setattr(forecast, "TOGETHER", 4)
+    together = forecast._fit(series, 2, 2)
+    assert "too short" in str(together[2])
+    for y, found in zip(series, together, strict=True):
+        if not isinstance(found, Exception):
+            assert all(np.array_equal(a, b) for a, b in zip(found, forecast.fit_arima(y), strict=True))
+    assert sum(isinstance(found, Exception) for found in together) == 1
+
+
 def test_forecast_job_emits_three_months_after_each_series(spark):
     rows = []
     for sid, base in (("A", 10.0), ("B", 20.0)):
